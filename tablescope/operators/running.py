@@ -40,3 +40,23 @@ def running_sum(df: DataFrame, partition: Sequence[str], order: str, value: str,
         .withColumn(out, F.col("_offset") + F.sum(value).over(within))
         .drop("_chunk", "_offset")
     )
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: str, out: str) -> DataFrame:
+    """Add ``out``, the 1-based position of each row within its ``group`` by ``order``.
+
+    Rows must be distinct in ``group + [order]``.  The table is range-
+    partitioned on ``group + [order]`` so that a group with billions of rows
+    spreads over many tasks; each task numbers its slice of a group, and the
+    slices are offset by the counts of the earlier slices of the same group
+    (a small table of one row per task and group).
+    """
+    group = list(group)
+    ranged = df.repartitionByRange(*group, order).withColumn("_part", F.spark_partition_id())
+    slices = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_part", *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_part", *group).orderBy(order)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    return numbered.join(offsets, ["_part", *group]).withColumn(
+        out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")

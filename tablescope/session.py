@@ -11,7 +11,7 @@ Nothing here falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.tablescope.output.dir"
 
@@ -23,6 +23,22 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` under the checkpoint directory and return the reloaded table.
+
+    Used where several results branch off one expensive intermediate table:
+    each branch then reads the stored table instead of recomputing it, and
+    a lost executor only costs the work after the checkpoint.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        base = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_dir(spark: SparkSession, name: str) -> str:
     """A folder under the cluster's checkpoint directory; it must be configured."""
     base = spark.conf.get("spark.checkpoint.dir", None)

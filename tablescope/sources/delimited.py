@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.columns import BLANK_PATTERN, MISSING_TOKENS
 from tablescope.operators.running import running_sum
+from tablescope.session import cut_lineage
 
 # One field, preceded by its comma: a double-quoted field (with doubled inner
 # quotes, commas and line breaks) or a run of non-comma characters.
@@ -74,36 +75,35 @@ def read_delimited(lines: DataFrame, datasets: DataFrame) -> DelimitedFiles:
     names = datasets.select("dataset_id", F.lower(F.col("file_name")).endswith(".csv").alias("csv_name"))
 
     valid = F.is_valid_utf8(F.col("line").cast("string"))
+    latin = F.decode(F.col("line"), "ISO-8859-1")
+    quotes = F.length(latin) - F.length(F.replace(latin, F.lit('"'), F.lit("")))
     per_file = distinct.groupBy("dataset_id").agg(
         F.count_if(~valid).alias("invalid_lines"),
         F.count(F.lit(1)).alias("n_lines"),
+        (F.sum(quotes) % 2 == 1).alias("open_quote"),
     )
-    info = per_file.join(names, "dataset_id", "left").select(
-        "dataset_id", "invalid_lines", "n_lines",
+    info = cut_lineage(per_file.join(names, "dataset_id", "left").select(
+        "dataset_id", "invalid_lines", "n_lines", "open_quote",
         F.coalesce(F.col("csv_name"), F.lit(False)).alias("csv_name"),
-    ).withColumn("utf8", F.col("csv_name") & (F.col("invalid_lines") == 0))
-
-    text = F.when(F.col("utf8"), F.col("line").cast("string")).otherwise(
-        F.decode(F.col("line"), "ISO-8859-1"))
-    decoded = distinct.join(info.select("dataset_id", "utf8"), "dataset_id").select(
-        "dataset_id", "line_no", text.alias("text"))
-    quotes = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
-    with_q = decoded.withColumn("q", quotes.cast("long"))
-    with_cum = running_sum(with_q, ["dataset_id"], "line_no", "q", "cum_q")
+    ).withColumn("utf8", F.col("csv_name") & (F.col("invalid_lines") == 0)))
+
+    text = F.when(F.col("utf8"), F.col("line").cast("string")).otherwise(latin)
+    closed = info.where(~F.col("open_quote")).select("dataset_id", "utf8")
+    decoded = distinct.join(closed, "dataset_id").select(
+        "dataset_id", "line_no", text.alias("text"), quotes.cast("long").alias("q"))
+    with_cum = running_sum(decoded, ["dataset_id"], "line_no", "q", "cum_q")
     ends = with_cum.withColumn("is_end", (F.col("cum_q") % 2 == 0).cast("long"))
-    parity = ends.groupBy("dataset_id").agg((F.sum("q") % 2 == 1).alias("open_quote"))
-    closed = ends.join(parity.where(~F.col("open_quote")).select("dataset_id"), "dataset_id", "left_semi")
-    numbered = running_sum(closed, ["dataset_id"], "line_no", "is_end", "ends_through")
+    numbered = running_sum(ends, ["dataset_id"], "line_no", "is_end", "ends_through")
     numbered = numbered.withColumn("record", F.col("ends_through") - F.col("is_end"))
     records = numbered.groupBy("dataset_id", "record").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
-    records = records.select(
+    records = cut_lineage(records.select(
         "dataset_id", "record",
         F.regexp_extract_all(
             F.concat(F.lit(","), F.array_join(F.transform("parts", lambda p: p["text"]), "\n")),
             F.lit(FIELD_PATTERN), 1,
         ).alias("fields"),
-    )
+    ))
 
     head = records.where(F.col("record") == 0).select(
         "dataset_id", F.size("fields").alias("n_fields"), "fields")
@@ -113,8 +113,7 @@ def read_delimited(lines: DataFrame, datasets: DataFrame) -> DelimitedFiles:
         F.max(F.size("fields")).alias("widest"),
     )
     files = (
-        info.join(parity, "dataset_id", "left")
-        .join(head.select("dataset_id", "n_fields"), "dataset_id", "left")
+        info.join(head.select("dataset_id", "n_fields"), "dataset_id", "left")
         .join(shape, "dataset_id", "left")
     )
     readable = (

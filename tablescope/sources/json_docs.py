@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import BLANK_PATTERN
+from tablescope.session import cut_lineage
 
 ISO_DATE_PATTERN = (r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
                     r"(?:Z|[+-]\d{2}:?\d{2})?)?$")
@@ -135,7 +136,8 @@ def read_json_docs(docs: DataFrame) -> JsonDocs:
         F.min(F.struct("row_order", "col_order")).alias("seen"))
     ordinal = F.row_number().over(Window.partitionBy("dataset_id").orderBy("seen")).cast("int")
     ordered = first_col.select("dataset_id", "column_name", ordinal.alias("ordinal"))
-    cells = cells.drop("col_order").join(ordered, ["dataset_id", "column_name"])
+    cells = cut_lineage(cells.drop("col_order").join(ordered, ["dataset_id", "column_name"]).select(
+        "dataset_id", "row_key", "row_order", "ordinal", "column_name", "value", "vtype"))
 
     n_rows = cells.groupBy("dataset_id").agg(F.max("row_order").alias("last_row"))
     docs_out = typed.select("dataset_id", "shape", "error", "doc_rows").join(n_rows, "dataset_id", "left")
@@ -145,8 +147,7 @@ def read_json_docs(docs: DataFrame) -> JsonDocs:
                F.coalesce(F.col("doc_rows"), F.col("last_row") + 1, F.lit(0))).cast("long").alias("n_rows"),
         "error",
     )
-    return JsonDocs(docs=docs_out, cells=cells.select(
-        "dataset_id", "row_key", "row_order", "ordinal", "column_name", "value", "vtype"))
+    return JsonDocs(docs=cut_lineage(docs_out), cells=cells)
 
 
 def is_number_type(vtype: Column) -> Column:
