@@ -108,3 +108,9 @@ def format_one_decimal(values: pd.Series) -> pd.Series:
     runs on the handful of flagged columns only.
     """
     return values.map(lambda v: None if v is None or pd.isna(v) else f"{v:.1f}")
+
+
+@F.pandas_udf(T.StringType())
+def format_three_decimals(values: pd.Series) -> pd.Series:
+    """Format doubles with three decimals, rounding the exact binary value half to even."""
+    return values.map(lambda v: None if v is None or pd.isna(v) else f"{v:.3f}")

@@ -220,7 +220,7 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int =
 
 
 def two_valued_columns(df: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """``(group..., column_name, is_two)`` for every column.
+    """``(group..., column_name, is_two, low, high)`` for every column.
 
     A column has exactly two distinct values when its minimum differs from
     its maximum and no value differs from both: two plain aggregates, with no
@@ -232,7 +232,7 @@ def two_valued_columns(df: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     if not fields:
         return df.sparkSession.createDataFrame([], ", ".join(
             [f"`{g}` {df.schema[g].dataType.simpleString()}" for g in group]
-            + ["column_name string", "is_two boolean"]))
+            + ["column_name string", "is_two boolean", "low string", "high string"]))
     bounds = df.groupBy(*group).agg(*[
         e for i, f in enumerate(fields)
         for e in (F.min(q(f.name)).alias(f"mn{i}"), F.max(q(f.name)).alias(f"mx{i}"))
@@ -247,11 +247,13 @@ def two_valued_columns(df: DataFrame, group: Sequence[str] = ()) -> DataFrame:
         F.struct(
             F.lit(f.name).alias("column_name"),
             ((F.col(f"mn{i}") != F.col(f"mx{i}")) & (F.col(f"o{i}") == 0)).alias("is_two"),
+            F.col(f"mn{i}").cast("string").alias("low"),
+            F.col(f"mx{i}").cast("string").alias("high"),
         )
         for i, f in enumerate(fields)
     ])
     return others.select(*group, F.inline(cells)).select(
-        *group, "column_name", F.coalesce(F.col("is_two"), F.lit(False)).alias("is_two"))
+        *group, "column_name", F.coalesce(F.col("is_two"), F.lit(False)).alias("is_two"), "low", "high")
 
 
 def target_candidates(df: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -261,7 +263,8 @@ def target_candidates(df: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     two = two_valued_columns(df, group).where("is_two")
     cand = kept.join(two, group + ["column_name"])
     w = Window.partitionBy(*group).orderBy("ordinal") if group else Window.orderBy("ordinal")
-    return cand.select(*group, "ordinal", "column_name", (F.row_number().over(w) == 1).alias("chosen"))
+    return cand.select(*group, "ordinal", "column_name", (F.row_number().over(w) == 1).alias("chosen"),
+                       "low", "high")
 
 
 def missing_profile(df: DataFrame, group: Sequence[str] = ()) -> DataFrame:

@@ -162,7 +162,8 @@ def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def target_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile.target_candidates(cleaned(spark, base_dir))
+    cand = profile.target_candidates(cleaned(spark, base_dir))
+    return cand.select("ordinal", "column_name", "chosen")
 
 
 def pick_target(spark: SparkSession, base_dir: str) -> DataFrame:
