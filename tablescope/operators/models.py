@@ -156,11 +156,16 @@ def _sparse(pdf: pd.DataFrame):
 
 
 def _lbfgs(fun, x0: np.ndarray, max_iter: int = 5000, memory: int = 12, gtol: float = 1e-9):
-    """Minimize a smooth convex function with L-BFGS and a backtracking line search."""
+    """Minimize a smooth convex function with L-BFGS and a backtracking line search.
+
+    Stops when the gradient is below ``gtol * max(1, |f|)`` or when no step
+    along the search direction lowers ``f`` any more (the optimum is then
+    reached to floating-point precision).
+    """
     x = x0.copy()
     f, g = fun(x)
     s_list, y_list = [], []
-    for _ in range(max_iter):
+    for it in range(max_iter):
         if np.max(np.abs(g)) <= gtol * max(1.0, abs(f)):
             break
         d = -g.copy()
@@ -178,13 +183,17 @@ def _lbfgs(fun, x0: np.ndarray, max_iter: int = 5000, memory: int = 12, gtol: fl
         if slope >= 0:
             d, slope = -g, -g.dot(g)
             s_list, y_list = [], []
-        step = 1.0
-        while True:
+        step = 1.0 if s_list else min(1.0, 1.0 / max(np.max(np.abs(g)), 1e-300))
+        for _ in range(60):
             x_new = x + step * d
             f_new, g_new = fun(x_new)
-            if f_new <= f + 1e-4 * step * slope or step < 1e-20:
+            if f_new <= f + 1e-4 * step * slope:
                 break
             step *= 0.5
+        else:
+            break
+        if f_new >= f and it > 0:
+            break
         s, y = x_new - x, g_new - g
         if s.dot(y) > 1e-18:
             s_list.append(s)
