@@ -70,3 +70,21 @@ def correlation_by_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def histogram_by_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     return _out(distributions.histogram(_uploads(spark, base_dir), GROUP))
+
+
+def write_clean_copies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save each upload's cleaned rows as its own CSV copy; report rows and columns written.
+
+    Copies go to ``<out_dir>/dataset_id=<id>/`` with a header, no index, and
+    values' leading and trailing spaces kept; each upload keeps only the
+    columns it fills, and earlier copies of the same uploads are replaced.
+    """
+    from tablescope.plans.uploads import write_bulk_copies
+    from tablescope.session import output_dir
+
+    out_dir = out_dir or output_dir(spark, "clean_copies")
+    df = _uploads(spark, base_dir)
+    write_bulk_copies(df, out_dir)
+    counts = profile.column_counts(df, GROUP).groupBy(KEY).agg(
+        F.max("n_rows").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("int").alias("n_columns"))
+    return _out(counts)
