@@ -29,7 +29,7 @@ def _design(spark: SparkSession, base_dir: str, target: str | None) -> models.De
                          uploads=cut_lineage(d.uploads))
 
 
-def _logistic(spark: SparkSession, base_dir: str):
+def logistic_models(spark: SparkSession, base_dir: str):
     d = _design(spark, base_dir, None)
     coefs = cut_lineage(models.fit(d, KEY, "logistic"))
     return d, coefs
@@ -43,14 +43,14 @@ def _scored_classes(d: models.Design, coefs: DataFrame) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of every upload's baseline classifier, intercept included."""
-    d, coefs = _logistic(spark, base_dir)
+    d, coefs = logistic_models(spark, base_dir)
     named = models.named_coefficients(d, coefs, KEY)
     return named.select(F.col(KEY).alias("dataset_id"), "feature_name", "coefficient")
 
 
 def predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out labelled rows (repeats kept) with label and predicted class."""
-    d, coefs = _logistic(spark, base_dir)
+    d, coefs = logistic_models(spark, base_dir)
     out = models.repeat_rows(_scored_classes(d, coefs))
     return out.select(F.col(KEY).alias("dataset_id"), "row_no", "label", "prediction")
 
@@ -65,13 +65,16 @@ def _accuracy(d: models.Design, coefs: DataFrame) -> DataFrame:
 
 def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of every upload's baseline classifier."""
-    d, coefs = _logistic(spark, base_dir)
+    d, coefs = logistic_models(spark, base_dir)
     return _accuracy(d, coefs).withColumnRenamed(KEY, "dataset_id")
 
 
 def baseline_by_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Target, task, held-out score and report sentence of every upload's baseline."""
-    d, coefs = _logistic(spark, base_dir)
+    return baseline_of(*logistic_models(spark, base_dir))
+
+
+def baseline_of(d: models.Design, coefs: DataFrame) -> DataFrame:
     fitted = coefs.select(KEY).distinct().withColumn("fitted", F.lit(True))
     acc = _accuracy(d, coefs)
     out = d.uploads.select(KEY, "target").join(fitted, KEY, "left").join(acc, KEY, "left")
@@ -96,7 +99,10 @@ def save_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     and ``score_saved`` reproduce the predictions from raw rows.
     """
     out_dir = out_dir or output_dir(spark, "models")
-    d, coefs = _logistic(spark, base_dir)
+    return save_models_of(*logistic_models(spark, base_dir), out_dir)
+
+
+def save_models_of(d: models.Design, coefs: DataFrame, out_dir: str) -> DataFrame:
     table = d.features.join(coefs, [KEY, "position"]).select(
         KEY, "position", "feature_name", "source_column", "category", "mean", "std", "coefficient")
     intercept = coefs.where(F.col("position") == 0).select(
