@@ -105,7 +105,7 @@ def numeric_values(df: DataFrame, group: Sequence[str] = (), finite: bool = Fals
     ])
     long = df.select(*group, F.inline(cells)).where(F.col("v").isNotNull())
     if finite:
-        long = long.where(F.abs(F.col("v")) != F.lit(float("inf")))
+        long = long.where((F.abs(F.col("v")) != F.lit(float("inf"))) & ~F.isnan(F.col("v")))
     return long
 
 
@@ -293,6 +293,7 @@ def quality_findings(df: DataFrame, group: Sequence[str] = (),
         .where(F.col("missing_pct") > missing_threshold)
         .groupBy(*group)
         .agg(F.sort_array(F.collect_list(F.struct("ordinal", "column_name"))).alias("cols"))
+        .where(F.size("cols") > 0)
         .select(*group, F.lit(1).alias("rank"), F.lit("missing").alias("kind"),
                 F.concat(F.lit("High missingness (>30%) in columns: "),
                          F.array_join(F.transform("cols", lambda s: s["column_name"]), ", ")).alias("message"))
@@ -310,6 +311,7 @@ def quality_findings(df: DataFrame, group: Sequence[str] = (),
     outl = (
         flagged.groupBy(*group)
         .agg(F.sort_array(F.collect_list(F.struct("src_ordinal", "label"))).alias("items"))
+        .where(F.size("items") > 0)
         .select(*group, F.lit(3).alias("rank"), F.lit("outliers").alias("kind"),
                 F.concat(F.lit("Potential outlier columns: "),
                          F.array_join(F.transform("items", lambda s: s["label"]), ", ")).alias("message"))

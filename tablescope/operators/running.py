@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablescope.session import cut_lineage
+
 CHUNK_ROWS = 1 << 16
 
 
@@ -52,7 +54,9 @@ def rank_within(df: DataFrame, group: Sequence[str], order: str, out: str) -> Da
     (a small table of one row per task and group).
     """
     group = list(group)
-    ranged = df.repartitionByRange(*group, order).withColumn("_part", F.spark_partition_id())
+    # The range bounds come from a sample of the input, whose row order is not
+    # fixed; store the assignment once so both uses below see the same one.
+    ranged = cut_lineage(df.repartitionByRange(*group, order).withColumn("_part", F.spark_partition_id()))
     slices = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("_part", *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))

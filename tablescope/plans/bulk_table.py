@@ -189,3 +189,64 @@ def infer_task(spark: SparkSession, base_dir: str, target: str = "responded") ->
                   "classification").otherwise("regression")
     return stats.select(F.lit(target).alias("target"), F.col("n_values").cast("long").alias("n_values"),
                         task.alias("task"))
+
+
+# Reference SQL (DuckDB) for these queries, over the raw tables registered as
+# views.  DuckDB's regular expressions know only ASCII whitespace, so the
+# blank pattern lists the Unicode white space and U+001C-U+001F explicitly.
+BLANK_SQL_PATTERN = (r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*")
+STRING_COLUMNS = ("customer_ref", "region", "channel", "signup_date", "responded", "comment")
+FLOAT_COLUMNS = ("income", "spend", "discount_rate")
+KEPT_COLUMNS = ("dataset_id", "row_no", "customer_ref", "region", "channel", "age", "income", "spend",
+                "visits", "discount_rate", "signup_date", "last_contact", "responded", "opted_in",
+                "comment", "source_version")
+NUMERIC_COLUMNS = ("dataset_id", "row_no", "age", "income", "spend", "visits", "discount_rate",
+                   "source_version")
+
+
+def _clean_select() -> str:
+    parts = []
+    for c in KEPT_COLUMNS:
+        if c in STRING_COLUMNS:
+            parts.append(f"CASE WHEN regexp_full_match({c}, '{BLANK_SQL_PATTERN}') THEN NULL ELSE {c} END AS {c}")
+        elif c in FLOAT_COLUMNS:
+            parts.append(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}")
+        else:
+            parts.append(c)
+    return "SELECT " + ", ".join(parts) + " FROM response_rows"
+
+
+CLEANED_RESPONSES_SQL = f"WITH clean AS ({_clean_select()})"
+
+TABLE_SHAPE_SQL = CLEANED_RESPONSES_SQL + f"""
+SELECT count(*)::BIGINT AS n_rows, {len(KEPT_COLUMNS)}::INT AS n_columns FROM clean"""
+
+MISSING_PERCENT_SQL = CLEANED_RESPONSES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, round_even(100.0 * count_if({c} IS NULL) / count(*) * 100, 0) / 100 "
+    f"AS missing_pct FROM clean" for c in KEPT_COLUMNS)
+
+HIGH_MISSING_COLUMNS_SQL = CLEANED_RESPONSES_SQL + ", pct AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT {i + 1}::INT AS ordinal, '{c}' AS column_name, "
+    f"round_even(100.0 * count_if({c} IS NULL) / count(*) * 100, 0) / 100 AS missing_pct FROM clean"
+    for i, c in enumerate(KEPT_COLUMNS)) + ")\nSELECT * FROM pct WHERE missing_pct > 30"
+
+DUPLICATE_ROWS_SQL = CLEANED_RESPONSES_SQL + """
+SELECT ((SELECT count(*) FROM clean) - (SELECT count(*) FROM (SELECT DISTINCT * FROM clean)))::BIGINT
+    AS n_duplicates"""
+
+DISTINCT_COUNTS_SQL = CLEANED_RESPONSES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT {i + 1}::INT AS ordinal, '{c}' AS column_name, count(DISTINCT {c})::BIGINT AS n_distinct FROM clean"
+    for i, c in enumerate(KEPT_COLUMNS))
+
+IQR_FENCES_SQL = CLEANED_RESPONSES_SQL + ", q AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, quantile_cont({c}::DOUBLE, 0.25) AS q1, quantile_cont({c}::DOUBLE, 0.75) AS q3 "
+    f"FROM clean" for c in NUMERIC_COLUMNS) + """)
+SELECT column_name, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence,
+       q3 + 1.5 * (q3 - q1) AS upper_fence
+FROM q"""
+
+OUTLIER_PERCENT_SQL = IQR_FENCES_SQL.replace("\nSELECT column_name, q1, q3, q3 - q1 AS iqr", ", f AS (\nSELECT column_name, q1, q3, q3 - q1 AS iqr", 1) + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count_if({c} < f.lower_fence OR {c} > f.upper_fence)::BIGINT AS n_outliers, "
+    f"100.0 * count_if({c} < f.lower_fence OR {c} > f.upper_fence) / count(*) AS outlier_pct "
+    f"FROM clean, f WHERE f.column_name = '{c}' AND f.iqr <> 0" for c in NUMERIC_COLUMNS)

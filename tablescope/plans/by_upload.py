@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.operators import cleaning, distributions, profile
-from tablescope.plans.bulk_table import raw
+from tablescope.plans.bulk_table import CLEANED_RESPONSES_SQL, raw
 
 KEY = "upload_key"
 GROUP = [KEY]
@@ -88,3 +88,10 @@ def write_clean_copies(spark: SparkSession, base_dir: str, out_dir: str | None =
     counts = profile.column_counts(df, GROUP).groupBy(KEY).agg(
         F.max("n_rows").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("int").alias("n_columns"))
     return _out(counts)
+
+
+# Reference SQL (DuckDB): whole-row comparison per upload, null equal to null.
+DUPLICATES_BY_DATASET_SQL = CLEANED_RESPONSES_SQL + """,
+counted AS (SELECT *, count(*) AS c FROM clean GROUP BY ALL)
+SELECT dataset_id, sum(c)::BIGINT AS n_rows, sum(c - 1)::BIGINT AS n_duplicates
+FROM counted GROUP BY dataset_id"""

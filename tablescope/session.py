@@ -23,6 +23,14 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    return base
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` under the checkpoint directory and return the reloaded table.
 
@@ -32,17 +40,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        base = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        sc.setCheckpointDir(base)
+        sc.setCheckpointDir(checkpoint_base(df.sparkSession))
     return df.checkpoint(eager=True)
-
-
-def checkpoint_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the cluster's checkpoint directory; it must be configured."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{name}"
