@@ -249,4 +249,4 @@ FROM q"""
 OUTLIER_PERCENT_SQL = IQR_FENCES_SQL.replace("\nSELECT column_name, q1, q3, q3 - q1 AS iqr", ", f AS (\nSELECT column_name, q1, q3, q3 - q1 AS iqr", 1) + ")\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count_if({c} < f.lower_fence OR {c} > f.upper_fence)::BIGINT AS n_outliers, "
     f"100.0 * count_if({c} < f.lower_fence OR {c} > f.upper_fence) / count(*) AS outlier_pct "
-    f"FROM clean, f WHERE f.column_name = '{c}' AND f.iqr <> 0" for c in NUMERIC_COLUMNS)
+    f"FROM clean, f WHERE f.column_name = '{c}' AND f.iqr <> 0 GROUP BY f.column_name" for c in NUMERIC_COLUMNS)
