@@ -202,20 +202,39 @@ def distinct_counts(df: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return agg.select(*group, F.inline(cells))
 
 
+def _canonical_text(df: DataFrame, name: str) -> Column:
+    """A column's value as text that is equal exactly when the values are equal."""
+    f = df.schema[name]
+    c = q(name)
+    if isinstance(f.dataType, FLOAT_TYPES):
+        return F.when(c == 0, F.lit("0.0")).otherwise(c.cast("string"))
+    return c.cast("string")
+
+
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct values per column from HyperLogLog++ sketches.
+    """Distinct values per column from HyperLogLog++ sketches (``rsd`` relative error).
 
-    Columns whose estimate is small are then counted exactly in a second,
-    cheap aggregate (few distinct values collapse in the map-side combine).
+    The table is reshaped to ``(column, value)`` so that each column gets its
+    own sketch (one wide aggregate of many high-precision sketches is far
+    slower).  Columns whose estimate is at most ``exact_below`` are then
+    counted exactly, which is cheap because few distinct values remain after
+    the map-side combine.
     """
     names = df.columns
-    est = df.agg(*[F.approx_count_distinct(q(c), rsd).alias(f"a{i}") for i, c in enumerate(names)]).first()
-    small = [c for i, c in enumerate(names) if est[f"a{i}"] <= exact_below]
+    cells = F.array(*[
+        F.struct(F.lit(i + 1).alias("ordinal"), _canonical_text(df, c).alias("v"))
+        for i, c in enumerate(names)
+    ])
+    long = df.select(F.inline(cells)).where(F.col("v").isNotNull())
+    est = {r.ordinal: int(r.n) for r in
+           long.groupBy("ordinal").agg(F.approx_count_distinct("v", rsd).alias("n")).collect()}
+    small = [o for o in range(1, len(names) + 1) if est.get(o, 0) <= exact_below]
     exact = {}
     if small:
-        row = df.agg(*[F.count_distinct(q(c)).alias(f"e{i}") for i, c in enumerate(small)]).first()
-        exact = {c: int(row[f"e{i}"]) for i, c in enumerate(small)}
-    rows = [(i + 1, c, exact.get(c, int(est[f"a{i}"]))) for i, c in enumerate(names)]
+        exact = {r.ordinal: int(r.n) for r in
+                 long.where(F.col("ordinal").isin(small)).select("ordinal", "v").distinct()
+                 .groupBy("ordinal").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(o, c, exact.get(o, est.get(o, 0))) for o, c in enumerate(names, start=1)]
     return df.sparkSession.createDataFrame(rows, "ordinal int, column_name string, n_distinct bigint")
 
 

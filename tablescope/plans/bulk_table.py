@@ -91,7 +91,7 @@ def distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """HyperLogLog++ estimates (1 % standard error), exact for small counts."""
+    """HyperLogLog++ estimates (1 % relative error), exact for small counts."""
     return profile.approx_distinct_counts(cleaned(spark, base_dir))
 
 
