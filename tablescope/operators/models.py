@@ -276,16 +276,65 @@ def fit_least_squares_upload(pdf: pd.DataFrame) -> pd.DataFrame:
                          "coefficient": np.append(b, beta)})
 
 
-def fit(design: Design, key: str, kind: str, which: DataFrame | None = None) -> DataFrame:
+# Uploads with more training rows than this are fitted by MLlib across the
+# cluster instead of inside one pandas task.
+IN_TASK_ROWS = 2_000_000
+
+
+def fit(design: Design, key: str, kind: str, which: DataFrame | None = None,
+        in_task_rows: int = IN_TASK_ROWS) -> DataFrame:
     """Coefficients ``(key, position, coefficient)`` per usable upload; position 0 is
-    the intercept of the uncentred design.  ``which`` limits the uploads."""
+    the intercept of the uncentred design.  ``which`` limits the uploads.
+
+    Uploads with at most ``in_task_rows`` training rows are fitted together,
+    one pandas task each; larger ones are fitted one at a time by MLlib's
+    distributed L-BFGS on the same objective.
+    """
+    spark = design.rows.sparkSession
     ups = design.uploads.where("usable").select(key, "n_features")
     if which is not None:
         ups = ups.join(which, key, "left_semi")
-    rows = design.rows.join(ups, key).select(
+    train = design.rows.where(~F.col("is_test") & F.col("label").isNotNull())
+    sizes = train.groupBy(key).agg(F.count(F.lit(1)).alias("n_train_rows"))
+    large = [r[key] for r in ups.join(sizes, key).where(F.col("n_train_rows") > in_task_rows)
+             .select(key).collect()]
+    small_ups = ups.where(~F.col(key).isin(large)) if large else ups
+    rows = design.rows.join(small_ups, key).select(
         F.col(key).cast("long").alias("key"), "weight", "label", "is_test", "idx", "val", "n_features")
     fn = fit_logistic_upload if kind == "logistic" else fit_least_squares_upload
-    return rows.groupBy("key").applyInPandas(fn, COEF_SCHEMA).withColumnRenamed("key", key)
+    out = rows.groupBy("key").applyInPandas(fn, COEF_SCHEMA).withColumnRenamed("key", key)
+    for upload in large:
+        n_features = ups.where(F.col(key) == upload).first()["n_features"]
+        out = out.unionByName(_fit_distributed(spark, train.where(F.col(key) == upload), key, upload,
+                                               int(n_features), kind))
+    return out
+
+
+def _fit_distributed(spark, train: DataFrame, key: str, upload, n_features: int, kind: str) -> DataFrame:
+    """One large upload fitted by MLlib (L2 logistic, or least squares with no penalty)."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+    from pyspark.ml.regression import LinearRegression
+
+    size = n_features
+
+    @F.udf(VectorUDT())
+    def to_vector(idx, val):
+        return SparseVector(size, [i - 1 for i in idx], list(val))
+
+    data = train.select(to_vector("idx", "val").alias("features"), "label",
+                        F.col("weight").cast("double").alias("weight"))
+    total = data.agg(F.sum("weight")).first()[0]
+    if kind == "logistic":
+        est = LogisticRegression(regParam=1.0 / total, elasticNetParam=0.0, standardization=False,
+                                 fitIntercept=True, weightCol="weight", maxIter=1000, tol=1e-12)
+    else:
+        est = LinearRegression(regParam=0.0, solver="l-bfgs", standardization=False, fitIntercept=True,
+                               weightCol="weight", maxIter=1000, tol=1e-12)
+    model = est.fit(data)
+    coefs = [float(model.intercept)] + [float(c) for c in model.coefficients.toArray()]
+    return spark.createDataFrame([(upload, i, c) for i, c in enumerate(coefs)],
+                                 f"{key} long, position int, coefficient double")
 
 
 def decision(design: Design, coefs: DataFrame, key: str) -> DataFrame:

@@ -98,3 +98,11 @@ def test_upload_with_infinite_value_is_unusable(spark):
                                "dataset_id bigint, row_no bigint, v double, s string")
     design = models.build_design(keyed_uploads(df), KEY, None)
     assert design.uploads.collect()[0].usable is False
+
+
+def test_large_uploads_fit_with_mllib_to_the_same_model(spark, table):
+    pdf, keyed = table
+    design = models.build_design(keyed, KEY, None)
+    in_task = models.fit(design, KEY, "logistic").toPandas().set_index([KEY, "position"]).sort_index()
+    spread = models.fit(design, KEY, "logistic", in_task_rows=100).toPandas().set_index([KEY, "position"]).sort_index()
+    np.testing.assert_allclose(spread["coefficient"].to_numpy(), in_task["coefficient"].to_numpy(), atol=1e-4)
