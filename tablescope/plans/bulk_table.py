@@ -250,3 +250,47 @@ OUTLIER_PERCENT_SQL = IQR_FENCES_SQL.replace("\nSELECT column_name, q1, q3, q3 -
     f"SELECT '{c}' AS column_name, count_if({c} < f.lower_fence OR {c} > f.upper_fence)::BIGINT AS n_outliers, "
     f"100.0 * count_if({c} < f.lower_fence OR {c} > f.upper_fence) / count(*) AS outlier_pct "
     f"FROM clean, f WHERE f.column_name = '{c}' AND f.iqr <> 0 GROUP BY f.column_name" for c in NUMERIC_COLUMNS)
+
+ALL_COLUMNS = ("dataset_id", "row_no", "customer_ref", "region", "channel", "age", "income", "spend",
+               "visits", "discount_rate", "signup_date", "last_contact", "responded", "opted_in",
+               "comment", "legacy_code", "pad", "source_version")
+
+
+def _blank_select(columns) -> str:
+    parts = []
+    for c in columns:
+        if c in STRING_COLUMNS + ("legacy_code", "pad"):
+            parts.append(f"CASE WHEN regexp_full_match({c}, '{BLANK_SQL_PATTERN}') THEN NULL ELSE {c} END AS {c}")
+        elif c in FLOAT_COLUMNS:
+            parts.append(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}")
+        else:
+            parts.append(c)
+    return "SELECT " + ", ".join(parts) + " FROM response_rows"
+
+
+BLANK_TO_NULL_SQL = _blank_select(ALL_COLUMNS)
+
+DROP_EMPTY_COLUMNS_SQL = CLEANED_RESPONSES_SQL + "\nSELECT * FROM clean"
+
+SELECT_BY_KIND_SQL = CLEANED_RESPONSES_SQL + "\nSELECT " + ", ".join(NUMERIC_COLUMNS) + " FROM clean"
+
+FILL_NUMERIC_SQL = CLEANED_RESPONSES_SQL + "\nSELECT " + ", ".join(
+    f"coalesce({c}, 0) AS {c}" for c in NUMERIC_COLUMNS) + " FROM clean"
+
+FILL_CATEGORICAL_SQL = CLEANED_RESPONSES_SQL + "\nSELECT " + ", ".join(
+    f"coalesce({c}, 'NA') AS {c}" for c in STRING_COLUMNS) + " FROM clean"
+
+DROP_MISSING_SQL = CLEANED_RESPONSES_SQL + "\nSELECT * FROM clean WHERE responded IS NOT NULL"
+
+HOLDOUT_SPLIT_SQL = CLEANED_RESPONSES_SQL + """
+SELECT dataset_id, row_no,
+       ('0x' || left(md5('42:' || dataset_id || ':' || row_no), 8))::UBIGINT / 4294967296.0 < 0.2 AS is_test
+FROM clean WHERE responded IS NOT NULL"""
+
+INFER_TASK_SQL = CLEANED_RESPONSES_SQL + """
+SELECT 'responded' AS target, count(DISTINCT responded)::BIGINT AS n_values,
+       CASE WHEN count(DISTINCT responded) = 2
+              OR (count(DISTINCT responded) <= 2
+                  AND coalesce(bool_and(TRY_CAST(responded AS DOUBLE) IN (0, 1)), true))
+            THEN 'classification' ELSE 'regression' END AS task
+FROM clean"""
