@@ -50,3 +50,16 @@ def test_json_and_parquet(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t.parquet")
     df.write.parquet(path)
     assert load_table(spark, path).count() == 2
+
+
+def test_analyze_file_writes_the_report(spark, scratch_dir):
+    from tablescope.plans.analysis import analyze_file
+
+    data = "price,qty,flag\n" + "\n".join(f"{i}.5,{i % 7},{'yes' if i % 3 else 'no'}" for i in range(200))
+    data += "\n10000,1,yes\n10000,1,yes\n10000,1,yes\n20000,2,no\n"
+    tables = analyze_file(spark, _write(scratch_dir, "upload.csv", data.encode()), "job-1", f"{scratch_dir}/out")
+    assert tables["shape"].collect()[0].n_rows == 204
+    kinds = [r.kind for r in tables["findings"].orderBy("seq").collect()]
+    assert kinds == ["duplicates", "outliers"]
+    assert tables["histogram"].where("column_name = 'price'").count() > 0
+    assert os.path.isdir(f"{scratch_dir}/out/job-1/data")
