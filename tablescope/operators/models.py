@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from tablescope.functions.columns import is_numeric_type, q
 from tablescope.operators import features, profile
 from tablescope.operators.running import rank_within
+from tablescope.session import cut_lineage
 
 INTERCEPT = "(intercept)"
 COEF_SCHEMA = "key long, position int, coefficient double"
@@ -93,7 +94,10 @@ def build_design(keyed: DataFrame, key: str, target: str | None = None) -> Desig
         F.concat(F.col("column_name"), F.lit("_"), F.col("category")).alias("feature_name"),
         F.col("column_name").alias("source_column"), "category", p.alias("mean"), F.sqrt(var).alias("std"),
         F.lit(False).alias("has_inf"))
-    feats = num_feats.unionByName(cat_feats)
+    # Rows and upload facts both derive from the feature table: store it once.
+    feats = cut_lineage(num_feats.unionByName(cat_feats))
+    num_feats = feats.where(F.col("category").isNull())
+    cat_feats = feats.where(F.col("category").isNotNull())
 
     usable = feats.groupBy(key).agg(
         (~F.bool_or("has_inf")).alias("usable"), F.count(F.lit(1)).alias("n_features"))
@@ -104,7 +108,7 @@ def build_design(keyed: DataFrame, key: str, target: str | None = None) -> Desig
         tgt = keyed.select(key).distinct().select(key, F.lit(target).alias("target"),
                                                   F.lit(None).cast("string").alias("low"),
                                                   F.lit(None).cast("string").alias("high"))
-    uploads = usable.join(tgt, key, "left")
+    uploads = cut_lineage(usable.join(tgt, key, "left"))
 
     # One row per distinct row, with its multiplicity.
     others = [f.name for f in fields if f.name != "row_no"]

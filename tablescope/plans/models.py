@@ -25,8 +25,7 @@ NO_TARGET = "No valid target found or insufficient data for training baseline mo
 def _design(spark: SparkSession, base_dir: str, target: str | None) -> models.Design:
     d = models.build_design(keyed_uploads(raw(spark, base_dir)), KEY, target)
     # The design feeds a fit and one or more scoring passes: store it once.
-    return models.Design(rows=cut_lineage(d.rows), features=cut_lineage(d.features),
-                         uploads=cut_lineage(d.uploads))
+    return models.Design(rows=cut_lineage(d.rows), features=d.features, uploads=d.uploads)
 
 
 def logistic_models(spark: SparkSession, base_dir: str):
