@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.operators import cleaning, distributions, profile
-from tablescope.plans.bulk_table import CLEANED_RESPONSES_SQL, raw
+from tablescope.plans.bulk_table import CLEANED_RESPONSES_SQL, KEPT_COLUMNS, NUMERIC_COLUMNS, raw
 
 KEY = "upload_key"
 GROUP = [KEY]
@@ -95,3 +95,24 @@ DUPLICATES_BY_DATASET_SQL = CLEANED_RESPONSES_SQL + """,
 counted AS (SELECT *, count(*) AS c FROM clean GROUP BY ALL)
 SELECT dataset_id, sum(c)::BIGINT AS n_rows, sum(c - 1)::BIGINT AS n_duplicates
 FROM counted GROUP BY dataset_id"""
+
+# Reference SQL (DuckDB): per upload and column, only columns the upload fills.
+PROFILE_BY_DATASET_SQL = CLEANED_RESPONSES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT dataset_id, '{c}' AS column_name, count(*)::BIGINT AS n_rows, "
+    f"count_if({c} IS NULL)::BIGINT AS n_missing, "
+    f"round_even(100.0 * count_if({c} IS NULL) / count(*) * 100, 0) / 100 AS missing_pct, "
+    f"count(DISTINCT {c})::BIGINT AS n_distinct FROM clean GROUP BY dataset_id HAVING count({c}) > 0"
+    for c in KEPT_COLUMNS)
+
+OUTLIERS_BY_DATASET_SQL = CLEANED_RESPONSES_SQL + ", q AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT dataset_id, '{c}' AS column_name, quantile_cont({c}::DOUBLE, 0.25) AS q1, "
+    f"quantile_cont({c}::DOUBLE, 0.75) AS q3, count(*) AS n_rows "
+    f"FROM clean GROUP BY dataset_id HAVING count({c}) > 0"
+    for c in NUMERIC_COLUMNS) + "),\nc AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT clean.dataset_id, '{c}' AS column_name, count_if(clean.{c} < q1 - 1.5 * (q3 - q1) "
+    f"OR clean.{c} > q3 + 1.5 * (q3 - q1)) AS n_outliers FROM clean JOIN q ON q.dataset_id = clean.dataset_id "
+    f"AND q.column_name = '{c}' GROUP BY clean.dataset_id"
+    for c in NUMERIC_COLUMNS) + """)
+SELECT q.dataset_id, q.column_name, q1, q3, n_outliers::BIGINT AS n_outliers,
+       100.0 * n_outliers / n_rows AS outlier_pct, 100.0 * n_outliers / n_rows > 1 AS flagged
+FROM q JOIN c USING (dataset_id, column_name) WHERE q3 <> q1"""
