@@ -132,14 +132,14 @@ def score_saved(model: DataFrame, rows: DataFrame) -> DataFrame:
     """
     from tablescope.operators.cleaning import blank_to_null
 
-    clean = blank_to_null(rows)
+    # Rows equal in (dataset_id, row_no) are copies: score each once.
+    clean = blank_to_null(rows).dropDuplicates(["dataset_id", "row_no"])
     feats = model.where(F.col("position") > 0)
     numeric = feats.where(F.col("category").isNull())
     cats = feats.where(F.col("category").isNotNull())
-    cols = [c for c in clean.columns if c not in ("dataset_id", "row_no")]
-    long = clean.select("dataset_id", "row_no", F.inline(F.array(*[
+    long = clean.select(F.col("dataset_id").alias("_ds"), F.col("row_no").alias("_row"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("source_column"), F.col(f"`{c}`").cast("string").alias("text"))
-        for c in cols])))
+        for c in clean.columns]))).withColumnRenamed("_ds", "dataset_id").withColumnRenamed("_row", "row_no")
     num_part = long.join(numeric, ["dataset_id", "source_column"]).select(
         "dataset_id", "row_no",
         F.when(F.col("std") > 0, F.coalesce(F.col("text").cast("double"), F.lit(0.0)) / F.col("std")
