@@ -116,3 +116,32 @@ OUTLIERS_BY_DATASET_SQL = CLEANED_RESPONSES_SQL + ", q AS (\n" + "\nUNION ALL\n"
 SELECT q.dataset_id, q.column_name, q1, q3, n_outliers::BIGINT AS n_outliers,
        100.0 * n_outliers / n_rows AS outlier_pct, 100.0 * n_outliers / n_rows > 1 AS flagged
 FROM q JOIN c USING (dataset_id, column_name) WHERE q3 <> q1"""
+
+
+def _correlation_sql(grouped: bool) -> str:
+    """Pearson correlation of every ordered pair of numeric columns, infinities as missing."""
+    finite = ", ".join(
+        f"CASE WHEN isinf({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS {c}" for c in NUMERIC_COLUMNS)
+    kept = " + ".join(f"(count({c}) > 0)::INT" for c in NUMERIC_COLUMNS)
+    key = "g, " if grouped else ""
+    group_by = " GROUP BY g" if grouped else ""
+    selects = []
+    for a in NUMERIC_COLUMNS:
+        for b in NUMERIC_COLUMNS:
+            value = "1.0" if a == b else f"regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a}))"
+            selects.append(
+                f"SELECT {key}'{a}' AS col_a, '{b}' AS col_b, CASE WHEN regr_count({b}, {a}) >= 2 "
+                f"AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 THEN {value} END AS corr, "
+                f"count(raw_{a}) > 0 AND count(raw_{b}) > 0 AS both_kept FROM f{group_by}")
+    raw = ", ".join(f"{c} AS raw_{c}" for c in NUMERIC_COLUMNS)
+    head = (CLEANED_RESPONSES_SQL + f",\nf AS (SELECT dataset_id AS g, {finite}, {raw} FROM clean),\n"
+            f"k AS (SELECT g, {kept} AS n_kept FROM f GROUP BY g)\n")
+    body = "\nUNION ALL\n".join(selects)
+    if grouped:
+        return head + ("SELECT p.g AS dataset_id, col_a, col_b, corr FROM (\n" + body +
+                       "\n) p JOIN k ON k.g = p.g WHERE both_kept AND n_kept >= 2")
+    return head + "SELECT col_a, col_b, corr FROM (\n" + body + "\n) p WHERE both_kept"
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql(grouped=False)
+CORRELATION_BY_DATASET_SQL = _correlation_sql(grouped=True)
