@@ -106,3 +106,49 @@ def test_large_uploads_fit_with_mllib_to_the_same_model(spark, table):
     in_task = models.fit(design, KEY, "logistic").toPandas().set_index([KEY, "position"]).sort_index()
     spread = models.fit(design, KEY, "logistic", in_task_rows=100).toPandas().set_index([KEY, "position"]).sort_index()
     np.testing.assert_allclose(spread["coefficient"].to_numpy(), in_task["coefficient"].to_numpy(), atol=1e-4)
+
+
+def test_cell_uploads_fit_like_dense_newton(spark):
+    from tablescope.operators import cell_profile
+
+    rng = np.random.default_rng(9)
+    n, ds = 80, 77
+    x = rng.normal(size=n)
+    cat = rng.choice(["p", "q", "r", None], size=n)
+    flag = np.where(x + rng.normal(size=n) > 0, "yes", "no")
+    x_missing = rng.random(n) < 0.1
+    cells = []
+    for r in range(n):
+        cells.append((ds, r + 1, 1, "x", "numeric", None if x_missing[r] else str(x[r]),
+                      None if x_missing[r] else float(x[r])))
+        if cat[r] is not None:
+            cells.append((ds, r + 1, 2, "c", "categorical", cat[r], None))
+        cells.append((ds, r + 1, 3, "flag", "categorical", flag[r], None))
+    cdf = spark.createDataFrame(cells, "dataset_id bigint, row_no bigint, ordinal int, column_name string, "
+                                       "kind string, value string, num double")
+    sizes = spark.createDataFrame([(ds, n)], "dataset_id bigint, n_rows bigint")
+    design = cell_profile.model_design(cdf, sizes, KEY)
+    coefs = models.fit(design, KEY, "logistic")
+    got = models.named_coefficients(design, coefs, KEY).toPandas().set_index("feature_name")["coefficient"]
+
+    cols = [np.where(x_missing, 0.0, x)]
+    names = ["x"]
+    c_filled = np.array([v if v is not None else "NA" for v in cat])
+    for col, vals in (("c", c_filled), ("flag", flag)):
+        for v in sorted(set(vals)):
+            cols.append((vals == v).astype(float))
+            names.append(f"{col}_{v}")
+    xm = np.array(cols).T
+    mu, sd = xm.mean(0), xm.std(0)
+    z = np.where(sd > 0, (xm - mu) / np.where(sd > 0, sd, 1), 0.0)
+    test = np.array([_held_out(ds, r + 1) for r in range(n)])
+    y = (flag == "yes").astype(float)
+    a = np.hstack([z[~test], np.ones(((~test).sum(), 1))])
+    theta = np.zeros(a.shape[1])
+    pen = np.eye(a.shape[1])
+    pen[-1, -1] = 0
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-a @ theta))
+        theta -= np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + pen, a.T @ (p - y[~test]) + pen @ theta)
+    np.testing.assert_allclose(got[names].to_numpy(), theta[:-1], atol=1e-6)
+    assert got["(intercept)"] == pytest.approx(theta[-1], abs=1e-6)
