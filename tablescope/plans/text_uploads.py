@@ -105,5 +105,6 @@ def ingest_csv_uploads(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or output_dir(spark, "text_uploads")
     files = parsed(spark, base_dir)
     write_cell_tables(cleaned_cells(files), f"{out_dir}/tables")
-    read_errors(files).write.mode("overwrite").parquet(f"{out_dir}/errors")
+    (read_errors(files).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dataset_id").parquet(f"{out_dir}/errors"))
     return ingest_report(files)
