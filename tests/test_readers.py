@@ -146,3 +146,33 @@ def test_workbook_first_sheet(spark):
     assert got[(2, 4)] == ("Unnamed: 3", "number", "7")
     rep = workbook_uploads.ingest_report(books).collect()[0]
     assert (rep.n_rows, rep.n_columns) == (2, 4)
+
+
+def test_ingest_matches_pandas_read_csv(spark):
+    import numpy as np
+    import pandas as pd
+
+    from conftest import scale_dir
+
+    sf = scale_dir("0.01")
+    got = {r.dataset_id: r for r in text_uploads.ingest_report(text_uploads.parsed(spark, sf)).collect()}
+    lines = spark.read.parquet(f"{sf}/file_lines.parquet").dropDuplicates(["dataset_id", "line_no"]).toPandas()
+    names = dict(spark.read.parquet(f"{sf}/datasets.parquet").select("dataset_id", "file_name").collect())
+    for ds, sub in lines.sort_values("line_no").groupby("dataset_id"):
+        data = b"\n".join(bytes(b) for b in sub["line"])
+        attempts = ["utf-8", "latin-1"] if names[ds].lower().endswith(".csv") else ["latin-1"]
+        df, enc = None, None
+        for e in attempts:
+            enc = e
+            try:
+                df = pd.read_csv(io.BytesIO(data), encoding=e)
+                break
+            except Exception:
+                df = None
+        r = got[ds]
+        assert r.encoding == enc
+        if df is None:
+            assert r.outcome == "failed"
+            continue
+        df = df.replace(r"^\s*$", np.nan, regex=True).dropna(axis=1, how="all")
+        assert (r.outcome, r.n_rows, r.n_columns) == ("ok", len(df), df.shape[1])
