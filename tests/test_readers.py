@@ -176,3 +176,21 @@ def test_ingest_matches_pandas_read_csv(spark):
             continue
         df = df.replace(r"^\s*$", np.nan, regex=True).dropna(axis=1, how="all")
         assert (r.outcome, r.n_rows, r.n_columns) == ("ok", len(df), df.shape[1])
+
+
+def test_json_ingest_matches_pandas_read_json(spark):
+    import numpy as np
+    import pandas as pd
+
+    from conftest import scale_dir
+
+    sf = scale_dir("0.1")
+    got = {r.dataset_id: r for r in json_uploads.ingest_report(json_uploads.parsed(spark, sf)).collect()}
+    for ds, body in spark.read.parquet(f"{sf}/json_docs.parquet").select("dataset_id", "body").collect():
+        try:
+            df = pd.read_json(io.StringIO(body))
+        except Exception:
+            assert got[ds].outcome == "failed"
+            continue
+        df = df.replace(r"^\s*$", np.nan, regex=True).dropna(axis=1, how="all")
+        assert (got[ds].outcome, got[ds].n_rows, got[ds].n_columns) == ("ok", len(df), df.shape[1])
