@@ -134,6 +134,17 @@ def scaling(df: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return num.unionByName(cat)
 
 
+def with_zeros(n_rows: Column, n_values: Column, mean: Column, variance: Column) -> tuple[Column, Column]:
+    """Mean and population deviation of ``n_values`` values with zeros added up to ``n_rows``.
+
+    Deviations are combined, not squares subtracted: constant columns get
+    exactly 0, and large means do not swallow small differences.
+    """
+    share = F.coalesce(n_values, F.lit(0)) / n_rows
+    mean, variance = F.coalesce(mean, F.lit(0.0)), F.coalesce(variance, F.lit(0.0))
+    return mean * share, F.sqrt(variance * share + mean * mean * share * (1 - share))
+
+
 def is_test(dataset_id: Column, row_no: Column, fraction: float = HOLDOUT_FRACTION,
             seed: int = HOLDOUT_SEED) -> Column:
     """Held out when MD5('seed:dataset_id:row_no') maps below ``fraction``."""

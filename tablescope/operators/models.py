@@ -33,6 +33,7 @@ from tablescope.session import cut_lineage
 
 INTERCEPT = "(intercept)"
 COEF_SCHEMA = "key long, position int, coefficient double"
+NOT_FITTED = pd.DataFrame({"key": [], "position": [], "coefficient": []})
 
 
 @dataclass
@@ -164,7 +165,7 @@ def _lbfgs(fun, x0: np.ndarray, max_iter: int = 5000, memory: int = 12, gtol: fl
 
     Stops when the gradient is below ``gtol * max(1, |f|)`` or when no step
     along the search direction lowers ``f`` any more (the optimum is then
-    reached to floating-point precision).
+    reached to floating-point precision).  Returns None after ``max_iter`` steps without either.
     """
     x = x0.copy()
     f, g = fun(x)
@@ -206,6 +207,8 @@ def _lbfgs(fun, x0: np.ndarray, max_iter: int = 5000, memory: int = 12, gtol: fl
                 s_list.pop(0)
                 y_list.pop(0)
         x, f, g = x_new, f_new, g_new
+    else:
+        return None
     return x
 
 
@@ -213,9 +216,9 @@ def fit_logistic_upload(pdf: pd.DataFrame) -> pd.DataFrame:
     """Minimize 0.5 |w|^2 + sum of weighted log(1 + exp(-s (w.x + b))) for one upload."""
     key = int(pdf["key"].iloc[0])
     p = int(pdf["n_features"].iloc[0])
-    train = pdf[(~pdf["is_test"]) & pdf["label"].notna()].reset_index(drop=True)
-    if train.empty or train["label"].nunique() < 2:
-        return pd.DataFrame({"key": [], "position": [], "coefficient": []})
+    train = pdf.reset_index(drop=True)
+    if train["label"].nunique() < 2:
+        return NOT_FITTED
     rows, cols, vals = _sparse(train)
     n = len(train)
     sign = 2.0 * train["label"].to_numpy() - 1.0
@@ -231,6 +234,8 @@ def fit_logistic_upload(pdf: pd.DataFrame) -> pd.DataFrame:
         return loss, np.append(gw, r.sum())
 
     theta = _lbfgs(fun, np.zeros(p + 1))
+    if theta is None:
+        return NOT_FITTED
     return pd.DataFrame({"key": key, "position": np.arange(p + 1, dtype=np.int32),
                          "coefficient": np.append(theta[p], theta[:p])})
 
@@ -239,9 +244,7 @@ def fit_least_squares_upload(pdf: pd.DataFrame) -> pd.DataFrame:
     """Minimum-norm least squares with an intercept for one upload (CGLS from zero)."""
     key = int(pdf["key"].iloc[0])
     p = int(pdf["n_features"].iloc[0])
-    train = pdf[(~pdf["is_test"]) & pdf["label"].notna()].reset_index(drop=True)
-    if train.empty:
-        return pd.DataFrame({"key": [], "position": [], "coefficient": []})
+    train = pdf.reset_index(drop=True)
     rows, cols, vals = _sparse(train)
     n = len(train)
     w = train["weight"].to_numpy().astype(np.float64)
@@ -275,70 +278,38 @@ def fit_least_squares_upload(pdf: pd.DataFrame) -> pd.DataFrame:
         gamma_new = s.dot(s)
         d = s + (gamma_new / gamma) * d
         gamma = gamma_new
+    else:
+        return NOT_FITTED
     b = y_mean - x_mean.dot(beta)
     return pd.DataFrame({"key": key, "position": np.arange(p + 1, dtype=np.int32),
                          "coefficient": np.append(b, beta)})
 
 
-# Uploads with more training rows than this are fitted by MLlib across the
-# cluster instead of inside one pandas task.
-IN_TASK_ROWS = 2_000_000
+#: Labelled rows per upload that a classifier is trained on, at most (about).
+TRAIN_ROWS = 2_000_000
 
 
 def fit(design: Design, key: str, kind: str, which: DataFrame | None = None,
-        in_task_rows: int = IN_TASK_ROWS) -> DataFrame:
+        train_rows: int = TRAIN_ROWS) -> DataFrame:
     """Coefficients ``(key, position, coefficient)`` per usable upload; position 0 is
     the intercept of the uncentred design.  ``which`` limits the uploads.
 
-    Uploads with at most ``in_task_rows`` training rows are fitted together,
-    one pandas task each; larger ones are fitted one at a time by MLlib's
-    distributed L-BFGS on the same objective.
+    All uploads are fitted together, one pandas task each, from their training
+    rows alone.  Of uploads with more than ``train_rows`` of them a classifier uses about that
+    many, chosen by a hash; least squares uses all.  An upload whose fit does not
+    converge gets no coefficients.
     """
-    spark = design.rows.sparkSession
     ups = design.uploads.where("usable").select(key, "n_features")
     if which is not None:
         ups = ups.join(which, key, "left_semi")
-    train = design.rows.where(~F.col("is_test") & F.col("label").isNotNull())
-    sizes = train.groupBy(key).agg(F.count(F.lit(1)).alias("n_train_rows"))
-    large = [r[key] for r in ups.join(sizes, key).where(F.col("n_train_rows") > in_task_rows)
-             .select(key).collect()]
-    small_ups = ups.where(~F.col(key).isin(large)) if large else ups
-    rows = design.rows.join(small_ups, key).select(
-        F.col(key).cast("long").alias("key"), "weight", "label", "is_test", "idx", "val", "n_features")
-    fn = fit_logistic_upload if kind == "logistic" else fit_least_squares_upload
-    out = rows.groupBy("key").applyInPandas(fn, COEF_SCHEMA).withColumnRenamed("key", key)
-    for upload in large:
-        n_features = ups.where(F.col(key) == upload).first()["n_features"]
-        out = out.unionByName(_fit_distributed(spark, train.where(F.col(key) == upload), key, upload,
-                                               int(n_features), kind))
-    return out
-
-
-def _fit_distributed(spark, train: DataFrame, key: str, upload, n_features: int, kind: str) -> DataFrame:
-    """One large upload fitted by MLlib (L2 logistic, or least squares with no penalty)."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.linalg import SparseVector, VectorUDT
-    from pyspark.ml.regression import LinearRegression
-
-    size = n_features
-
-    @F.udf(VectorUDT())
-    def to_vector(idx, val):
-        return SparseVector(size, [i - 1 for i in idx], list(val))
-
-    data = train.select(to_vector("idx", "val").alias("features"), "label",
-                        F.col("weight").cast("double").alias("weight"))
-    total = data.agg(F.sum("weight")).first()[0]
+    train = design.rows.where(~F.col("is_test") & F.col("label").isNotNull()).join(ups, key)
     if kind == "logistic":
-        est = LogisticRegression(regParam=1.0 / total, elasticNetParam=0.0, standardization=False,
-                                 fitIntercept=True, weightCol="weight", maxIter=1000, tol=1e-12)
-    else:
-        est = LinearRegression(regParam=0.0, solver="l-bfgs", standardization=False, fitIntercept=True,
-                               weightCol="weight", maxIter=1000, tol=1e-12)
-    model = est.fit(data)
-    coefs = [float(model.intercept)] + [float(c) for c in model.coefficients.toArray()]
-    return spark.createDataFrame([(upload, i, c) for i, c in enumerate(coefs)],
-                                 f"{key} long, position int, coefficient double")
+        sizes = train.groupBy(key).agg(F.count(F.lit(1)).alias("n_train"))
+        place = F.pmod(F.xxhash64("dataset_id", "row_no"), F.lit(1_000_000))
+        train = train.join(sizes, key).where(place < F.lit(1_000_000.0) * train_rows / F.col("n_train"))
+    rows = train.select(F.col(key).cast("long").alias("key"), "weight", "label", "idx", "val", "n_features")
+    fn = fit_logistic_upload if kind == "logistic" else fit_least_squares_upload
+    return rows.groupBy("key").applyInPandas(fn, COEF_SCHEMA).withColumnRenamed("key", key)
 
 
 def decision(design: Design, coefs: DataFrame, key: str) -> DataFrame:

@@ -167,6 +167,8 @@ def row_fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
         c = q(name)
         if isinstance(f.dataType, FLOAT_TYPES):
             c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            c = c.cast("string")  # JSON would keep milliseconds only
         parts.append(c.alias(f"c{len(parts)}"))
     return F.unhex(F.md5(F.to_json(F.struct(*parts))))
 

@@ -28,18 +28,27 @@ def running_sum(df: DataFrame, partition: Sequence[str], order: str, value: str,
     ``order`` must be an integer key unique within a partition (such as a
     line number); chunks are ``order div chunk``.
     """
+    return _running(df, partition, order, value, out, chunk, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + b)
+
+
+def running_max(df: DataFrame, partition: Sequence[str], order: str, value: str, out: str,
+                chunk: int = CHUNK_ROWS) -> DataFrame:
+    """Like ``running_sum``, for the largest ``value`` so far (null while there is none)."""
+    return _running(df, partition, order, value, out, chunk, F.max, F.greatest)
+
+
+def _running(df, partition, order, value, out, chunk, fold, join_chunks) -> DataFrame:
     partition = list(partition)
     with_chunk = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)).cast("long"))
-    totals = with_chunk.groupBy(*partition, "_chunk").agg(F.sum(value).alias("_chunk_total"))
+    totals = with_chunk.groupBy(*partition, "_chunk").agg(fold(value).alias("_chunk_total"))
     before = Window.partitionBy(*partition).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*partition, "_chunk",
-                            F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset"))
+    offsets = totals.select(*partition, "_chunk", fold("_chunk_total").over(before).alias("_offset"))
     within = Window.partitionBy(*partition, "_chunk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (
         with_chunk.join(offsets, partition + ["_chunk"])
-        .withColumn(out, F.col("_offset") + F.sum(value).over(within))
+        .withColumn(out, join_chunks(F.col("_offset"), fold(value).over(within)))
         .drop("_chunk", "_offset")
     )
 

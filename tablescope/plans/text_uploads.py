@@ -14,7 +14,7 @@ from tablescope.operators.cleaning import normalize_name_expr
 from tablescope.session import output_dir
 from tablescope.sources.delimited import DelimitedFiles, clean_value, infer_types, read_delimited
 from tablescope.sources.tables import read_table
-from tablescope.sources.writers import write_cell_tables
+from tablescope.sources.writers import replace_parts, write_cell_tables
 
 LINES_SCHEMA = "dataset_id bigint, line_no int, line binary"
 
@@ -34,8 +34,13 @@ def scan_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_csv_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Encoding used, whether the Latin-1 retry was needed, and readability, per file."""
-    files = parsed(spark, base_dir).files
+    """Encoding used, whether the Latin-1 retry was needed, and readability, per file.
+
+    The error of every failed read attempt is kept in ``text_reads/errors`` of the output folder.
+    """
+    parsed_files = parsed(spark, base_dir)
+    files = parsed_files.files
+    replace_parts(read_errors(parsed_files), "dataset_id", files, f"{output_dir(spark, 'text_reads')}/errors")
     return files.select("dataset_id", F.col("invalid_lines").cast("long"), "fallback", "encoding", "readable")
 
 
@@ -104,7 +109,6 @@ def ingest_csv_uploads(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or output_dir(spark, "text_uploads")
     files = parsed(spark, base_dir)
-    write_cell_tables(cleaned_cells(files), f"{out_dir}/tables")
-    (read_errors(files).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset_id").parquet(f"{out_dir}/errors"))
+    write_cell_tables(cleaned_cells(files), f"{out_dir}/tables", files.files)
+    replace_parts(read_errors(files), "dataset_id", files.files, f"{out_dir}/errors")
     return ingest_report(files)

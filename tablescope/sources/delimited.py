@@ -8,9 +8,10 @@ tasks:
 1. Drop re-delivered lines (rows equal in ``(dataset_id, line_no)`` are copies).
 2. Decide the encoding per file: names ending ``.csv`` are UTF-8 unless a line
    is not valid UTF-8; everything else, and every retry, is Latin-1.
-3. Find record boundaries: a line ends a record when the running count of
-   double quotes in the file is even (doubled quotes add two).  The running
-   count uses the chunked ``running_sum``, not a whole-file window.
+3. Find record boundaries: a line ends a record when no quoted field is open
+   after it.  Only a quote at the start of a field opens quoting, so each line
+   tells where it leads from either state - it keeps, swaps or sets it - and
+   chunked running totals combine the lines, not a whole-file window.
 4. Gather the one or few lines of each record, split it into fields with a
    JVM regular expression, and unquote them.
 5. The first record is the header; a record with more fields than the header,
@@ -28,12 +29,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import BLANK_PATTERN, MISSING_TOKENS
-from tablescope.operators.running import running_sum
+from tablescope.operators.running import running_max, running_sum
 from tablescope.session import cut_lineage
 
-# One field, preceded by its comma: a double-quoted field (with doubled inner
-# quotes, commas and line breaks) or a run of non-comma characters.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep these linear and free of recursion in fields of any length.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# One field, preceded by its comma: a double-quoted part (with doubled inner quotes,
+# commas and line breaks) and what follows it, or a run of non-comma characters.
+FIELD_PATTERN = rf',({QUOTED}[^,]*+|[^,]*+)'
+# A line, read from outside quotes, whose last field opens quotes and never closes them.
+OPEN_PATTERN = rf'^(?:(?:{QUOTED}[^,]*+|[^",][^,]*+|),)*+"[^"]*+(?:""[^"]*+)*+\z'
 INT_PATTERN = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
 FLOAT_PATTERN = (r"^[ \t]*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
                  r"|(?i:inf|infinity))[ \t]*$")
@@ -42,10 +47,10 @@ BOOLEAN_SPELLINGS = ("True", "False", "TRUE", "FALSE", "true", "false")
 
 
 def unquote(field: Column) -> Column:
-    """Strip enclosing double quotes and undouble inner ones."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Drop the quotes around a field's quoted part and undouble those inside; what follows it stays."""
+    inner = F.regexp_extract(field, rf"^({QUOTED})", 1)
+    text = F.replace(F.substring(inner, F.lit(2), F.length(inner) - 2), F.lit('""'), F.lit('"'))
+    return F.when(F.length(inner) > 0, F.concat(text, F.substring(field, F.length(inner) + 1, F.length(field)))).otherwise(field)
 
 
 def missing_token(value: Column) -> Column:
@@ -76,23 +81,31 @@ def read_delimited(lines: DataFrame, datasets: DataFrame) -> DelimitedFiles:
 
     valid = F.is_valid_utf8(F.col("line").cast("string"))
     latin = F.decode(F.col("line"), "ISO-8859-1")
-    quotes = F.length(latin) - F.length(F.replace(latin, F.lit('"'), F.lit("")))
     per_file = distinct.groupBy("dataset_id").agg(
         F.count_if(~valid).alias("invalid_lines"),
-        F.count(F.lit(1)).alias("n_lines"),
-        (F.sum(quotes) % 2 == 1).alias("open_quote"),
     )
-    info = cut_lineage(per_file.join(names, "dataset_id", "left").select(
-        "dataset_id", "invalid_lines", "n_lines", "open_quote",
+    encodings = cut_lineage(per_file.join(names, "dataset_id", "left").select(
+        "dataset_id", "invalid_lines",
         F.coalesce(F.col("csv_name"), F.lit(False)).alias("csv_name"),
     ).withColumn("utf8", F.col("csv_name") & (F.col("invalid_lines") == 0)))
 
     text = F.when(F.col("utf8"), F.col("line").cast("string")).otherwise(latin)
-    closed = info.where(~F.col("open_quote")).select("dataset_id", "utf8")
-    decoded = distinct.join(closed, "dataset_id").select(
-        "dataset_id", "line_no", text.alias("text"), quotes.cast("long").alias("q"))
-    with_cum = running_sum(decoded, ["dataset_id"], "line_no", "q", "cum_q")
-    ends = with_cum.withColumn("is_end", (F.col("cum_q") % 2 == 0).cast("long"))
+    decoded = distinct.join(encodings.select("dataset_id", "utf8"), "dataset_id").select(
+        "dataset_id", "line_no", text.alias("text"),
+        latin.rlike(OPEN_PATTERN).cast("long").alias("after_closed"),
+        F.concat(F.lit('"'), latin).rlike(OPEN_PATTERN).cast("long").alias("after_open"))
+    after_closed, after_open, swaps = F.col("after_closed"), F.col("after_open"), F.col("swaps")
+    swapped = running_sum(decoded.withColumn("swap", F.when(after_closed > after_open, 1).otherwise(0).cast("long")),
+                          ["dataset_id"], "line_no", "swap", "swaps")
+    # The last line that sets the state decides, turned by the swaps since then.
+    settings = swapped.withColumn("set", F.when(after_closed == after_open,
+                                                2 * F.col("line_no").cast("long") + (after_closed + swaps) % 2))
+    states = cut_lineage(running_max(settings, ["dataset_id"], "line_no", "set", "last_set").select(
+        "dataset_id", "line_no", "text", ((F.coalesce(F.col("last_set") % 2, F.lit(0)) + swaps) % 2 == 1).alias("open")))
+    info = cut_lineage(encodings.join(
+        states.groupBy("dataset_id").agg(F.max_by("open", "line_no").alias("open_quote")), "dataset_id"))
+    closed = info.where(~F.col("open_quote")).select("dataset_id")
+    ends = states.join(closed, "dataset_id").withColumn("is_end", (~F.col("open")).cast("long"))
     numbered = running_sum(ends, ["dataset_id"], "line_no", "is_end", "ends_through")
     numbered = numbered.withColumn("record", F.col("ends_through") - F.col("is_end"))
     records = numbered.groupBy("dataset_id", "record").agg(

@@ -9,10 +9,11 @@
 * an object whose values are all arrays: one column per key, one row per
   position, as many rows as the longest array.
 
-Anything else, and text that is not JSON, cannot be read.  Every document is
-parsed twice by Spark's JSON reader: once into ``map<string,string>`` (value
-text in source key order; nested values as compact JSON) and once into
-``map<string,variant>`` (the JSON type of each value).  The result is a long
+Anything else, and text that is not JSON to its very end, cannot be read.  Every
+document is parsed by Spark's JSON reader into ``map<string,string>`` (value
+text in source key order; nested values as compact JSON) and into
+``map<string,variant>`` (the JSON type of each value).  The reader would write
+numbers anew, so for the text they are first put between marks, as strings.  The result is a long
 table of cells; a document is one row, and the cells it yields are spread
 over tasks by the following shuffles.
 """
@@ -36,6 +37,12 @@ DATE_NAME_PREFIX = "timestamp"
 DATE_NAMES = ("modified", "date", "datetime")
 
 
+# A number outside strings, with all that stands between it and the previous one.
+NUMBER_PATTERN = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Private-use character around marked numbers.
+MARK = "\ue000"
+
+
 @dataclass
 class JsonDocs:
     """``docs``: ``dataset_id, shape, readable, n_rows, error``.
@@ -48,14 +55,35 @@ class JsonDocs:
     cells: DataFrame
 
 
+def mark_numbers(body: Column) -> Column:
+    """The document with every number as a marked string."""
+    return F.regexp_replace(body, NUMBER_PATTERN, f'$1"{MARK}$2{MARK}"')
+
+
+def unmark(text: Column) -> Column:
+    """Text with marked numbers as they were written."""
+    return F.regexp_replace(text, f'"?{MARK}"?', "")
+
+
+def is_one_document(body: Column) -> Column:
+    """Whether the text is one JSON value and nothing else.
+
+    The reader stops at the end of a value, so the text is put inside an
+    object and inside an array: what could close one breaks the other.
+    """
+    in_object = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "map<string,string>")
+    in_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    return F.coalesce((F.size(in_object) == 1) & (F.size(in_array) == 1), F.lit(False))
+
+
 def _entries(text_map: Column, type_map: Column):
     """Array of (key_pos, key, value, vtype) structs in source order."""
+    pairs = F.arrays_zip(F.map_entries(text_map).alias("own"), F.map_values(type_map).alias("type"))
     return F.transform(
-        F.map_keys(text_map),
-        lambda k, i: F.struct(
-            i.alias("key_pos"), k.alias("key"),
-            F.element_at(text_map, k).alias("value"),
-            F.schema_of_variant(F.element_at(type_map, k)).alias("vtype"),
+        pairs,
+        lambda p, i: F.struct(
+            i.alias("key_pos"), p["own"]["key"].alias("key"), p["own"]["value"].alias("value"),
+            F.schema_of_variant(p["type"]).alias("vtype"),
         ),
     )
 
@@ -63,12 +91,13 @@ def _entries(text_map: Column, type_map: Column):
 def read_json_docs(docs: DataFrame) -> JsonDocs:
     body = F.col("body")
     first = F.substring(F.ltrim(body), 1, 1)
-    parsed = docs.select(
+    checked = docs.select("dataset_id", F.when(is_one_document(body), body).alias("body"))
+    parsed = checked.select(
         "dataset_id",
         first.alias("first"),
-        F.from_json(body, "array<map<string,string>>").alias("arr_s"),
+        F.from_json(mark_numbers(body), "array<map<string,string>>").alias("arr_s"),
         F.from_json(body, "array<map<string,variant>>").alias("arr_v"),
-        F.from_json(body, "map<string,string>").alias("obj_s"),
+        F.from_json(mark_numbers(body), "map<string,string>").alias("obj_s"),
         F.from_json(body, "map<string,variant>").alias("obj_v"),
     )
     outer_types = F.transform(F.map_values(F.col("obj_v")), lambda v: F.schema_of_variant(v))
@@ -107,7 +136,7 @@ def read_json_docs(docs: DataFrame) -> JsonDocs:
     by_key = outer.where(F.col("shape") == "columns").select(
         "dataset_id", F.col("key").alias("column_name"), F.col("key_pos").alias("col_order"),
         F.inline(_entries(F.from_json("value", "map<string,string>"),
-                          F.from_json("value", "map<string,variant>"))),
+                          F.from_json(unmark(F.col("value")), "map<string,variant>"))),
     )
     key_rank = Window.partitionBy("dataset_id", "key")
     by_key = by_key.select(
@@ -121,7 +150,7 @@ def read_json_docs(docs: DataFrame) -> JsonDocs:
     by_pos = outer.where(F.col("shape") == "arrays").select(
         "dataset_id", F.col("key").alias("column_name"), F.col("key_pos").alias("col_order"),
         F.posexplode(F.arrays_zip(F.from_json("value", "array<string>").alias("s"),
-                                  F.from_json("value", "array<variant>").alias("v"))).alias("pos", "pair"),
+                                  F.from_json(unmark(F.col("value")), "array<variant>").alias("v"))).alias("pos", "pair"),
     )
     arr_cells = by_pos.select(
         "dataset_id", F.col("pos").cast("string").alias("row_key"), F.col("pos").alias("row_order"),
@@ -137,7 +166,8 @@ def read_json_docs(docs: DataFrame) -> JsonDocs:
     ordinal = F.row_number().over(Window.partitionBy("dataset_id").orderBy("seen")).cast("int")
     ordered = first_col.select("dataset_id", "column_name", ordinal.alias("ordinal"))
     cells = cut_lineage(cells.drop("col_order").join(ordered, ["dataset_id", "column_name"]).select(
-        "dataset_id", "row_key", "row_order", "ordinal", "column_name", "value", "vtype"))
+        "dataset_id", "row_key", "row_order", "ordinal", "column_name",
+        F.when(F.col("vtype") == "STRING", F.col("value")).otherwise(unmark(F.col("value"))).alias("value"), "vtype"))
 
     n_rows = cells.groupBy("dataset_id").agg(F.max("row_order").alias("last_row"))
     docs_out = typed.select("dataset_id", "shape", "error", "doc_rows").join(n_rows, "dataset_id", "left")

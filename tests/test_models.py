@@ -100,12 +100,15 @@ def test_upload_with_infinite_value_is_unusable(spark):
     assert design.uploads.collect()[0].usable is False
 
 
-def test_large_uploads_fit_with_mllib_to_the_same_model(spark, table):
+def test_classifier_row_bound_only_touches_larger_uploads(spark, table):
     pdf, keyed = table
     design = models.build_design(keyed, KEY, None)
-    in_task = models.fit(design, KEY, "logistic").toPandas().set_index([KEY, "position"]).sort_index()
-    spread = models.fit(design, KEY, "logistic", in_task_rows=100).toPandas().set_index([KEY, "position"]).sort_index()
-    np.testing.assert_allclose(spread["coefficient"].to_numpy(), in_task["coefficient"].to_numpy(), atol=1e-4)
+    sizes = design.rows.where("not is_test and label is not null").groupBy(KEY).count().toPandas().set_index(KEY)["count"]
+    whole = models.fit(design, KEY, "logistic").toPandas().set_index([KEY, "position"]).sort_index()
+    bounded = models.fit(design, KEY, "logistic", train_rows=int(sizes.max()) // 2).toPandas()
+    assert set(bounded[KEY]) == set(sizes.index)
+    same = models.fit(design, KEY, "logistic", train_rows=int(sizes.max())).toPandas().set_index([KEY, "position"]).sort_index()
+    np.testing.assert_allclose(same["coefficient"].to_numpy(), whole["coefficient"].to_numpy(), atol=1e-9)
 
 
 def test_cell_uploads_fit_like_dense_newton(spark):
@@ -127,6 +130,7 @@ def test_cell_uploads_fit_like_dense_newton(spark):
     cdf = spark.createDataFrame(cells, "dataset_id bigint, row_no bigint, ordinal int, column_name string, "
                                        "kind string, value string, num double")
     sizes = spark.createDataFrame([(ds, n)], "dataset_id bigint, n_rows bigint")
+    cdf = cdf.withColumn("row_key", F.col("row_no").cast("string"))
     design = cell_profile.model_design(cdf, sizes, KEY)
     coefs = models.fit(design, KEY, "logistic")
     got = models.named_coefficients(design, coefs, KEY).toPandas().set_index("feature_name")["coefficient"]
