@@ -33,9 +33,8 @@ NEAREST = 5
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document by a model trained on the documents that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels.filter(~toxicity.held_out("doc_id")), "doc_id")
-    scores = toxicity.score_toxicity(docs, toxicity.train_on(labelled))
+    labels = read_table(spark, tables_dir, "labels").filter(~toxicity.held_out("doc_id"))
+    scores = toxicity.score_toxicity(docs, toxicity.train_on(docs, labels))
     return scores.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", "predicted")
 
 

@@ -11,6 +11,7 @@ most toxic passage.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,6 +63,17 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return found[order], np.searchsorted(owners[order], np.arange(len(marked)))
 
 
+def vocabulary_grams(words: list[str], block: int = 50_000) -> tuple[np.ndarray, np.ndarray]:
+    """``word_grams`` of any number of words, a block at a time."""
+    grams, starts, total = [], [], 0
+    for at in range(0, len(words), block):
+        own, begin = word_grams(words[at:at + block])
+        grams.append(own.astype(np.int32))
+        starts.append(begin + total)
+        total += len(own)
+    return np.concatenate(grams), np.concatenate(starts)
+
+
 def word_logits(words: list[str], model: Model) -> np.ndarray:
     grams, starts = word_grams(words)
     sizes = np.diff(np.append(starts, len(grams)))
@@ -81,18 +93,23 @@ def best_passage(codes: np.ndarray, logits: np.ndarray) -> tuple[int, float]:
     return at, float(values[at])
 
 
-def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Model:
-    """Fit a model on labelled texts; without both classes it scores every text low."""
+def train(labelled: Iterable[tuple[str, int]], seed: int = 7) -> Model:
+    """Fit a model on pairs of text and label; without both classes it scores every text low.
+
+    Texts are read one at a time and kept as word numbers only.
+    """
     clean_model = Model(np.zeros(BUCKETS, dtype=np.float32), -4.0)
-    words = [t.split() for t in texts]
-    usable = np.array([bool(w) for w in words], dtype=bool)
-    if not usable.any() or len(set(np.asarray(toxic)[usable].tolist())) < 2:
+    docs, labels, index = [], [], {}
+    for text, label in labelled:
+        words = text.split()
+        if words:
+            docs.append(np.fromiter((index.setdefault(w, len(index)) for w in words), dtype=np.int32, count=len(words)))
+            labels.append(label)
+    if len(set(labels)) < 2:
         return clean_model
-    words = [w for w, ok in zip(words, usable) if ok]
-    toxic = np.asarray(toxic)[usable].astype(bool)
-    codes, vocabulary = pd.factorize(np.array([w for own in words for w in own], dtype=object))
-    docs = np.split(codes, np.cumsum([len(own) for own in words])[:-1])
-    grams, starts = word_grams(list(vocabulary))
+    toxic = np.array(labels, dtype=bool)
+    grams, starts = vocabulary_grams(list(index))
+    del index
     sizes = np.diff(np.append(starts, len(grams)))
     # First guess: n-grams that toxic documents hold more often than clean ones.
     in_toxic, in_clean = np.zeros(BUCKETS), np.zeros(BUCKETS)
@@ -178,19 +195,21 @@ def scorer(model: Model):
     return score
 
 
-def train_on(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> Model:
-    """Train on ``labelled (doc_id, text, toxic)``.
+def train_on(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> Model:
+    """Train on the ``docs (doc_id, text)`` that ``labels (doc_id, toxic)`` names.
 
-    Of each class about ``train_docs`` rows are used, chosen by a hash of
-    ``doc_id``: the only step that does not see every row.
+    Of each class about ``train_docs`` labels are used, chosen by a hash of
+    ``doc_id``: the only step that does not see every row.  That bounds the
+    table of chosen labels, so it is sent to the documents, whose texts stay in place.
     """
-    known = labelled.filter("toxic in (0, 1) and text is not null and doc_id is not null")
+    known = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     place = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000))
     share = {label: int(1_000_000 * min(1.0, train_docs / n)) for label, n in sizes.items()}
-    sample = known.filter(place < F.when(F.col("toxic") == 1, share.get(1, 0)).otherwise(share.get(0, 0)))
-    rows = sample.select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"])
-    return train(rows["text"].tolist(), rows["toxic"].to_numpy(dtype=int))
+    chosen = known.filter(place < F.when(F.col("toxic") == 1, share.get(1, 0)).otherwise(share.get(0, 0)))
+    sample = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
+    rows = sample.select("doc_id", "text", "toxic").orderBy("doc_id", "text")
+    return train((row["text"], row["toxic"]) for row in rows.toLocalIterator())
 
 
 def score_toxicity(docs: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:

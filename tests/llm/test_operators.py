@@ -379,13 +379,13 @@ def test_toxicity_finds_unseen_inflections(spark, docs, nothing):
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     held = toxicity.held_out("doc_id")
     assert {r[0] for r in df.filter(held).select("doc_id").collect()} == {n for n, *_ in rows if zlib.crc32(str(n).encode()) % 3 == 1}
-    model = toxicity.train_on(df.filter(~held))
+    model = toxicity.train_on(df, df.filter(~held))
     scored = toxicity.score_toxicity(df.filter(held), model).join(df, "doc_id").toPandas()
     assert scored[scored["toxic"] == 1]["predicted"].mean() > 0.95
     assert scored[scored["toxic"] == 0]["predicted"].mean() < 0.02
     odd = toxicity.score_toxicity(docs, model).toPandas()
     assert len(odd) == len(odd_rows()) and odd["score"].between(0, 1).all()
-    assert toxicity.score_toxicity(nothing, toxicity.train_on(df.filter("false"))).count() == 0
+    assert toxicity.score_toxicity(nothing, toxicity.train_on(df, df.filter("false"))).count() == 0
 
 
 def test_pipeline_runs_on_odd_and_empty_tables(spark, docs, nothing, scratch_dir):
