@@ -148,6 +148,17 @@ def build_design(keyed: DataFrame, key: str, target: str | None = None) -> Desig
     return Design(rows=rows, features=feats.drop("has_inf"), uploads=uploads)
 
 
+def without_target(design: Design, key: str) -> Design:
+    """The design without the features made from each upload's own target (its values, and 'NA')."""
+    own = design.features.join(design.uploads.select(key, F.col("target").alias("source_column")), [key, "source_column"])
+    listed = own.groupBy(key).agg(F.collect_set("position").alias("own"))
+    others = F.filter(F.arrays_zip("idx", "val"), lambda e: ~F.array_contains("own", e["idx"]))
+    rows = (design.rows.join(listed, key, "left")
+            .withColumn("e", F.when(F.col("own").isNull(), F.arrays_zip("idx", "val")).otherwise(others))
+            .withColumn("idx", F.col("e.idx")).withColumn("val", F.col("e.val")).drop("e", "own"))
+    return Design(rows, design.features.join(own, [key, "position"], "left_anti"), design.uploads)
+
+
 def _sparse(pdf: pd.DataFrame):
     lengths = pdf["idx"].map(len).to_numpy()
     rows = np.repeat(np.arange(len(pdf)), lengths)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.functions.columns import format_three_decimals
+from tablescope.functions.columns import format_three_decimals, q
 from tablescope.operators import models
 from tablescope.plans.by_upload import KEY, keyed_uploads
 from tablescope.plans.bulk_table import raw
@@ -23,13 +23,22 @@ NO_TARGET = "No valid target found or insufficient data for training baseline mo
 
 
 def _design(spark: SparkSession, base_dir: str, target: str | None) -> models.Design:
-    d = models.build_design(keyed_uploads(raw(spark, base_dir)), KEY, target)
+    return _stored_design(keyed_uploads(raw(spark, base_dir)), target)
+
+
+def _stored_design(keyed: DataFrame, target: str | None) -> models.Design:
+    d = models.build_design(keyed, KEY, target)
     # The design feeds a fit and one or more scoring passes: store it once.
     return models.Design(rows=cut_lineage(d.rows), features=d.features, uploads=d.uploads)
 
 
 def logistic_models(spark: SparkSession, base_dir: str):
-    d = _design(spark, base_dir, None)
+    return logistic_models_of(keyed_uploads(raw(spark, base_dir)))
+
+
+def logistic_models_of(keyed: DataFrame):
+    """Design and coefficients of the classifiers of keyed bulk uploads."""
+    d = _stored_design(keyed, None)
     coefs = cut_lineage(models.fit(d, KEY, "logistic"))
     return d, coefs
 
@@ -54,7 +63,7 @@ def predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(F.col(KEY).alias("dataset_id"), "row_no", "label", "prediction")
 
 
-def _accuracy(d: models.Design, coefs: DataFrame) -> DataFrame:
+def accuracy_of(d: models.Design, coefs: DataFrame) -> DataFrame:
     s = _scored_classes(d, coefs)
     return s.groupBy(KEY).agg(
         F.sum("weight").cast("long").alias("n_test"),
@@ -65,7 +74,7 @@ def _accuracy(d: models.Design, coefs: DataFrame) -> DataFrame:
 def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of every upload's baseline classifier."""
     d, coefs = logistic_models(spark, base_dir)
-    return _accuracy(d, coefs).withColumnRenamed(KEY, "dataset_id")
+    return accuracy_of(d, coefs).withColumnRenamed(KEY, "dataset_id")
 
 
 def baseline_by_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +84,7 @@ def baseline_by_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def baseline_of(d: models.Design, coefs: DataFrame) -> DataFrame:
     fitted = coefs.select(KEY).distinct().withColumn("fitted", F.lit(True))
-    acc = _accuracy(d, coefs)
+    acc = accuracy_of(d, coefs)
     out = d.uploads.select(KEY, "target").join(fitted, KEY, "left").join(acc, KEY, "left")
     ok = F.coalesce(F.col("fitted"), F.lit(False))
     message = (
@@ -158,6 +167,30 @@ def score_saved(model: DataFrame, rows: DataFrame) -> DataFrame:
         "dataset_id", "row_no", (F.coalesce(F.col("dot"), F.lit(0.0)) + F.col("b0")).alias("decision"))
 
 
+def predict_missing_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Target, chance of its second value and predicted class of every row that lacks it (repeats kept)."""
+    out = missing_label_predictions(keyed_uploads(raw(spark, base_dir)))
+    return out.withColumnRenamed(KEY, "dataset_id")
+
+
+def missing_label_predictions(keyed: DataFrame) -> DataFrame:
+    """``(KEY, row_no, target, probability, prediction)`` for the rows of keyed uploads without a target value.
+
+    The classifier learns from every labelled row and uses no feature made from the
+    target.  Infinite values count as missing.
+    """
+    infinite = F.lit(float("inf"))
+    finite = keyed.select(*(F.when(F.abs(q(c)) != infinite, q(c)).alias(c) if kind in ("double", "float") else q(c)
+                            for c, kind in keyed.dtypes))
+    d = models.without_target(models.build_design(finite, KEY), KEY)
+    rows = cut_lineage(d.rows.withColumn("is_test", F.col("label").isNull()))
+    coefs = cut_lineage(models.fit(models.Design(rows, d.features, d.uploads), KEY, "logistic"))
+    scored = models.decision(models.Design(rows.where("is_test"), d.features, d.uploads), coefs, KEY)
+    return models.repeat_rows(scored).join(d.uploads.select(KEY, "target"), KEY).select(
+        KEY, "row_no", "target", (1 / (1 + F.exp(-F.col("decision")))).alias("probability"),
+        (F.col("decision") > 0).cast("int").alias("prediction"))
+
+
 def _linear(spark: SparkSession, base_dir: str, target: str = REGRESSION_TARGET):
     d = _design(spark, base_dir, target)
     coefs = cut_lineage(models.fit(d, KEY, "least_squares"))
@@ -172,7 +205,7 @@ def fit_linear(spark: SparkSession, base_dir: str) -> DataFrame:
                                              F.col("label").cast("double"), F.col("decision").alias("prediction"))
 
 
-def _r_squared(scored: DataFrame) -> DataFrame:
+def r_squared_of(scored: DataFrame) -> DataFrame:
     """1 - SSE/SST over held-out rows; 1 or 0 for a constant label; null below two rows."""
     w = F.col("weight").cast("double")
     means = scored.groupBy(KEY).agg(F.sum(w * F.col("label")).alias("swy"), F.sum(w).alias("sw"),
@@ -192,7 +225,7 @@ def r_squared(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out R-squared of every upload's least-squares baseline on ``visits``."""
     d, coefs = _linear(spark, base_dir)
     scored = models.held_out(models.decision(d, coefs, KEY))
-    return _r_squared(scored).withColumnRenamed(KEY, "dataset_id")
+    return r_squared_of(scored).withColumnRenamed(KEY, "dataset_id")
 
 
 def baseline_regression_by_dataset(spark: SparkSession, base_dir: str,
@@ -202,7 +235,7 @@ def baseline_regression_by_dataset(spark: SparkSession, base_dir: str,
     classes = models.classification_uploads(d, KEY)
     reg_coefs = models.fit(d, KEY, "least_squares", which=d.uploads.select(KEY).join(classes, KEY, "left_anti"))
     cls_coefs = models.fit(d, KEY, "logistic", which=classes)
-    reg = _r_squared(models.held_out(models.decision(d, reg_coefs, KEY))).withColumn("task", F.lit("regression"))
-    cls = _accuracy(d, cls_coefs).withColumn("task", F.lit("classification"))
+    reg = r_squared_of(models.held_out(models.decision(d, reg_coefs, KEY))).withColumn("task", F.lit("regression"))
+    cls = accuracy_of(d, cls_coefs).withColumn("task", F.lit("classification"))
     both = reg.unionByName(cls)
     return both.select(F.col(KEY).alias("dataset_id"), "task", "n_test", "score")

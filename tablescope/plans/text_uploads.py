@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablescope.operators.cleaning import normalize_name_expr
 from tablescope.session import output_dir
 from tablescope.sources.delimited import DelimitedFiles, clean_value, infer_types, read_delimited
-from tablescope.sources.tables import read_table
+from tablescope.sources.tables import of_uploads, read_table
 from tablescope.sources.writers import replace_parts, write_cell_tables
 
 LINES_SCHEMA = "dataset_id bigint, line_no int, line binary"
@@ -24,8 +24,8 @@ def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(f"{base_dir.rstrip('/')}/file_lines.parquet")
 
 
-def parsed(spark: SparkSession, base_dir: str) -> DelimitedFiles:
-    return read_delimited(read_lines(spark, base_dir), read_table(spark, base_dir, "datasets"))
+def parsed(spark: SparkSession, base_dir: str, only: DataFrame | None = None) -> DelimitedFiles:
+    return read_delimited(of_uploads(read_lines(spark, base_dir), only), read_table(spark, base_dir, "datasets", only))
 
 
 def scan_csv(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,5 +14,10 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, only: DataFrame | None = None) -> DataFrame:
+    """A stored table; ``only`` (``dataset_id``) limits it to some uploads before anything is parsed."""
+    return of_uploads(spark.read.parquet(table_path(base_dir, name)), only)
+
+
+def of_uploads(table: DataFrame, only: DataFrame | None) -> DataFrame:
+    return table if only is None else table.join(only.select("dataset_id"), "dataset_id", "left_semi")
