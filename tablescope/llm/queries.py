@@ -6,6 +6,7 @@ tables; vocabulary files come from the folder in ``$TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +60,20 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    """Labels of the documents that are not held out, or None where no labels are stored."""
+    try:
+        return read_table(spark, tables_dir, "labels").filter(~toxicity.held_out("doc_id"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
-    judged = quality.judge(read_table(spark, tables_dir, "documents"), vocabulary_bytes("piece_bpe_32k.model"))
+    judged = quality.judge(read_table(spark, tables_dir, "documents"), vocabulary_bytes("piece_bpe_32k.model"),
+                           quality_labels(spark, tables_dir))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "chars_per_token", "byte_share", "entropy")
 

@@ -18,8 +18,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from conftest import scale_dir
+
 from tablescope.llm import (
-    chat, mixing, neighbours, packing, pii, quality, secret_formats, simhash, token_counts, toxicity,
+    chat, mixing, neighbours, packing, pii, quality, queries, secret_formats, simhash, token_counts, toxicity,
 )
 from tablescope.llm.texts import vocabulary_bytes
 
@@ -233,6 +235,14 @@ def test_quality_measures_equal_brute_force_and_noise_is_rejected(spark, docs, n
     assert quality.judge(nothing, model).count() == 0
 
 
+def test_quality_bands_reject_junk_by_held_out_labels(spark):
+    tables = scale_dir("0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").filter(toxicity.held_out("doc_id"))
+    judged = queries.quality_verdicts(spark, tables).filter("not base_failed").join(labels, "doc_id")
+    kept = {r["quality"]: r["kept"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] < 0.15 and kept[1] > 0.97, kept
+
+
 def test_plain_secret_rules_and_learned_formats(spark, docs, nothing):
     chosen = random.Random(8)
     key = lambda letters, n: "".join(chosen.choices(letters, k=n))
