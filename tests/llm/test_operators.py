@@ -243,6 +243,22 @@ def test_quality_bands_reject_junk_by_held_out_labels(spark):
     assert kept[0] < 0.15 and kept[1] > 0.97, kept
 
 
+def test_quality_bands_follow_the_script_where_the_language_is_unknown(spark):
+    chosen = random.Random(4)
+    words = ("il di la che per una con sono del anche come questo alla dei nel più casa tempo anno giorno vita mano parte occhi "
+             "donna uomo mondo paese lavoro acqua strada notte città terra punto gruppo nome stato fatto guerra").split()
+    signs = "### &&& %%% $$$ *** <<< >>> |||".split()
+    noise = " ".join(chosen.choice(words) + chosen.choice(signs) for _ in range(150))  # made up for the test
+    texts = [("it", noise), (None, noise),
+             ("it", "Il comitato si è riunito martedì per discutere della nuova biblioteca, che apre ai lettori in primavera."),
+             (None, "Комитет собрался во вторник, чтобы обсудить новую библиотеку, которая откроется для читателей весной будущего года."),
+             ("el", "Η επιτροπή συνεδρίασε την Τρίτη για τη νέα βιβλιοθήκη που ανοίγει για τους αναγνώστες την άνοιξη.")]
+    df = spark.createDataFrame([(n, *t) for n, t in enumerate(texts)], "doc_id long, lang string, text string")
+    judged = quality.judge(df, vocabulary_bytes("piece_bpe_32k.model")).orderBy("doc_id").collect()
+    assert not any(r["base_failed"] for r in judged)
+    assert [r["kept"] for r in judged] == [False, False, True, True, True]
+
+
 def test_plain_secret_rules_and_learned_formats(spark, docs, nothing):
     chosen = random.Random(8)
     key = lambda letters, n: "".join(chosen.choices(letters, k=n))
