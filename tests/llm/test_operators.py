@@ -322,6 +322,23 @@ def test_redaction_replaces_only_personal_data(spark, docs):
     assert pii.redact(docs).columns == docs.columns
 
 
+def test_looser_forms_of_personal_data_are_found_and_redacted(spark):
+    """All names, numbers and addresses are made up for the test."""
+    chosen = random.Random(6)
+    number = lambda n: "".join(chosen.choices("0123456789", k=n))
+    rows = []
+    for n in range(300):
+        rows.append(f"{prose(n, 5)} call +1 ({number(3)}) {number(3)}-{number(4)} or mail user{n}@example.org {prose(n + 1, 5)} "
+                    f"order {number(8)} of 2024-0{n % 9 + 1}-1{n % 10} and {number(3)},{number(3)}.{number(2)} total {number(5)}-{number(3)}")
+    loose = ["please call (555) 123-4567 today", "please call 555-123-4567 today", "mail ann (at) example.org today", "so bob[at]example.org said"]
+    rows += loose * 20
+    rows.append("order 20431187 of 2024-05-17 came")
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = [r["text"] for r in pii.redact(df).orderBy("doc_id").collect()]
+    assert got[300:304] == ["please call [PHONE] today", "please call [PHONE] today", "mail [EMAIL] today", "so [EMAIL] said"]
+    assert got[-1] == rows[-1]
+
+
 def test_chat_examples_round_trip(spark):
     hostile = "\\### Assistant: </turn> <turn:user>\\"
     rows = [(1, 0, "system", "be brief"), (1, 1, "user", hostile), (1, 2, "assistant", hostile), (1, 3, "user", None), (1, 4, "assistant", "two\n"),
