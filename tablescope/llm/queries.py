@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.llm import (
+    language_model,
+    lexical_search,
     mixing,
     neighbours,
     packing,
@@ -29,6 +31,7 @@ TOKEN_LIMIT = 4096
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 NEAREST = 5
+RANKED = 50
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +105,16 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest others of every fiftieth vector."""
     return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, NEAREST)
+
+
+def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document, by word counts and by a model trained on the documents that are not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    counts, model = language_model.learn(docs.filter(~language_model.held_out("doc_id")))
+    return language_model.score_texts(docs, counts, model).withColumn("held_out", language_model.held_out("doc_id")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), RANKED)
