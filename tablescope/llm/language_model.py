@@ -38,6 +38,8 @@ CONTEXT, DIMENSIONS = 4, 24
 ROUNDS = (0.1, 0.4, 1.0)
 BATCH, NOISE = 1_024, 64
 SMOOTHING = 0.1
+#: Where the components of each class lie in a table of class vectors.
+PLACES = np.arange((CLASS_WORDS + SHARED + 1) * DIMENSIONS).reshape(-1, DIMENSIONS)
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_WORDS = 500_000
 #: The token after the last word of a text; no word is empty.
@@ -186,19 +188,19 @@ class Trainer:
 
     def step(self, before: np.ndarray, token: np.ndarray) -> None:
         noise = np.minimum(np.searchsorted(self.edges, self.random.random(NOISE) * self.edges[-1], side="right"), len(self.edges) - 1)
-        inputs = [self.vectors[before[:, d]] for d in range(CONTEXT)]
-        hidden = sum(x @ turn for x, turn in zip(inputs, self.turns))
-        real, drawn = self.outputs[token], self.outputs[noise]
+        hidden = sum((self.vectors @ turn).take(before[:, d], axis=0) for d, turn in enumerate(self.turns))
+        real, drawn = self.outputs.take(token, axis=0), self.outputs[noise]
         real_score = np.einsum("ij,ij->i", hidden, real) + self.bias[token] - self.expected[token]
         drawn_score = hidden @ drawn.T + (self.bias[noise] - self.expected[noise])
         real_error = 0.5 * np.tanh(0.5 * real_score) - 0.5
         drawn_error = 0.5 * np.tanh(0.5 * drawn_score) + 0.5
-        back = real_error[:, None] * real + drawn_error @ drawn
+        back = (real_error[:, None] * real + drawn_error @ drawn).astype(np.float64)
         classes = len(self.bias)
         bias = np.bincount(token, real_error, classes) + np.bincount(noise, drawn_error.sum(axis=0), classes)
         outputs = (summed(token, real_error[:, None] * hidden, classes) + summed(noise, drawn_error.T @ hidden, classes))
-        turns = np.stack([x.T @ back for x in inputs])
-        vectors = summed(before.T.ravel(), np.concatenate([back @ turn.T for turn in self.turns]), classes + 1)
+        by_class = [summed(before[:, d], back, classes + 1) for d in range(CONTEXT)]
+        turns = np.stack([self.vectors.T @ own for own in by_class])
+        vectors = sum(own @ turn.T for own, turn in zip(by_class, self.turns))
         for value, slope, seen in zip((self.bias, self.vectors, self.turns, self.outputs), (bias, vectors, turns, outputs), self.seen):
             slope = slope.astype(np.float32) / len(token)
             seen += slope ** 2
@@ -209,10 +211,8 @@ class Trainer:
 
 
 def summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the vectors that share a row number, for every row number below ``size``."""
-    width = values.shape[1]
-    places = (rows[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(places, values.ravel(), size * width).reshape(size, width)
+    """Sum of the vectors that share a class, for every class below ``size``."""
+    return np.bincount(PLACES.take(rows, axis=0).ravel(), values.ravel(), size * DIMENSIONS).reshape(size, DIMENSIONS)
 
 
 def trained(docs: DataFrame, model: Model) -> Model:
@@ -248,20 +248,23 @@ class Scorer:
     """Sums over the tokens of texts, without the counts of words that the model doesn't hold."""
 
     def __init__(self, model: Model):
-        self.reader, self.bias = Reader(model), model.bias
+        self.reader = Reader(model)
         self.counted = np.log10(model.counts + SMOOTHING)
         self.inputs = [model.vectors @ turn for turn in model.turns]
-        self.outputs, self.ones = np.ascontiguousarray(model.outputs.T), np.ones(len(model.bias), dtype=np.float32)
+        self.outputs, self.ones = np.vstack([model.outputs.T, model.bias]), np.ones(len(model.bias), dtype=np.float32)
+        self.longest = float(np.linalg.norm(self.outputs, axis=0).max())
         self.shared = np.log10(model.mass, out=np.zeros(len(model.mass)), where=np.arange(len(model.mass)) >= CLASS_WORDS)
 
     def log_chances(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
         """log10 probability of each token's class after the classes ``before`` it."""
-        result = np.empty(len(token))
+        result, table = np.empty(len(token)), np.empty((BATCH, len(self.ones)), dtype=np.float32)
         for at in range(0, len(token), BATCH):
             own, classes = before[at:at + BATCH], token[at:at + BATCH]
-            scores = sum(self.inputs[d][own[:, d]] for d in range(CONTEXT)) @ self.outputs
-            scores += self.bias
-            scores -= scores.max(axis=1, keepdims=True)
+            hidden = np.ones((len(own), DIMENSIONS + 1), dtype=np.float32)
+            hidden[:, :-1] = sum(self.inputs[d].take(own[:, d], axis=0) for d in range(CONTEXT))
+            scores = np.matmul(hidden, self.outputs, out=table[:len(own)])
+            if self.longest * np.linalg.norm(hidden, axis=1).max() > 80:  # exp could leave the range of numbers
+                scores -= scores.max(axis=1, keepdims=True)
             chosen = scores[np.arange(len(classes)), classes].astype(np.float64)
             result[at:at + BATCH] = chosen - np.log(np.exp(scores, out=scores) @ self.ones)
         return result / np.log(10)
