@@ -11,8 +11,8 @@ Spark builds the design: statistics by aggregates, category slots by a
 range-partitioned rank, and one sparse row per distinct row (rows equal in
 ``(dataset_id, row_no)`` are copies and become a weight).  Each upload's
 model is then fitted by an Arrow-batched pandas function (NumPy L-BFGS for
-the logistic objective, CGLS for the minimum-norm least-squares solution),
-and held-out rows are scored back in Spark by joining the coefficient table,
+the logistic objective, CGLS for the minimum-norm least-squares solution, which
+large uploads take as Spark jobs), and held-out rows are scored back in Spark by joining the coefficient table,
 so a stored coefficient table reproduces every prediction.
 """
 
@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.functions.columns import is_numeric_type, q
-from tablescope.operators import features, profile
+from tablescope.operators import features, least_squares, profile
 from tablescope.operators.running import rank_within
 from tablescope.session import cut_lineage
 
 INTERCEPT = "(intercept)"
-COEF_SCHEMA = "key long, position int, coefficient double"
-NOT_FITTED = pd.DataFrame({"key": [], "position": [], "coefficient": []})
+COEF_SCHEMA = "key long, position int, coefficient double, converged boolean"
+NOT_FITTED = pd.DataFrame({"key": [], "position": [], "coefficient": [], "converged": []})
 
 
 @dataclass
@@ -176,7 +176,7 @@ def _lbfgs(fun, x0: np.ndarray, max_iter: int = 5000, memory: int = 12, gtol: fl
 
     Stops when the gradient is below ``gtol * max(1, |f|)`` or when no step
     along the search direction lowers ``f`` any more (the optimum is then
-    reached to floating-point precision).  Returns None after ``max_iter`` steps without either.
+    reached to floating-point precision).  Returns the point reached and whether one of these ended the search.
     """
     x = x0.copy()
     f, g = fun(x)
@@ -219,8 +219,8 @@ def _lbfgs(fun, x0: np.ndarray, max_iter: int = 5000, memory: int = 12, gtol: fl
                 y_list.pop(0)
         x, f, g = x_new, f_new, g_new
     else:
-        return None
-    return x
+        return x, False
+    return x, True
 
 
 def fit_logistic_upload(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -244,11 +244,9 @@ def fit_logistic_upload(pdf: pd.DataFrame) -> pd.DataFrame:
         gw = np.bincount(cols, weights=vals * r[rows], minlength=p) + w
         return loss, np.append(gw, r.sum())
 
-    theta = _lbfgs(fun, np.zeros(p + 1))
-    if theta is None:
-        return NOT_FITTED
+    theta, converged = _lbfgs(fun, np.zeros(p + 1))
     return pd.DataFrame({"key": key, "position": np.arange(p + 1, dtype=np.int32),
-                         "coefficient": np.append(theta[p], theta[:p])})
+                         "coefficient": np.append(theta[p], theta[:p]), "converged": converged})
 
 
 def fit_least_squares_upload(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -279,7 +277,8 @@ def fit_least_squares_upload(pdf: pd.DataFrame) -> pd.DataFrame:
     gamma = s.dot(s)
     gamma0 = gamma
     for _ in range(20000):
-        if gamma <= 1e-26 * max(gamma0, 1e-300) or gamma == 0:
+        converged = bool(gamma <= 1e-26 * max(gamma0, 1e-300) or gamma == 0)
+        if converged:
             break
         qv = a_mul(d)
         alpha = gamma / qv.dot(qv)
@@ -289,38 +288,46 @@ def fit_least_squares_upload(pdf: pd.DataFrame) -> pd.DataFrame:
         gamma_new = s.dot(s)
         d = s + (gamma_new / gamma) * d
         gamma = gamma_new
-    else:
-        return NOT_FITTED
     b = y_mean - x_mean.dot(beta)
     return pd.DataFrame({"key": key, "position": np.arange(p + 1, dtype=np.int32),
-                         "coefficient": np.append(b, beta)})
+                         "coefficient": np.append(b, beta), "converged": converged})
 
 
 #: Labelled rows per upload that a classifier is trained on, at most (about).
 TRAIN_ROWS = 2_000_000
+#: Training rows up to which one task solves an upload's least squares.
+TASK_ROWS = 500_000
 
 
 def fit(design: Design, key: str, kind: str, which: DataFrame | None = None,
-        train_rows: int = TRAIN_ROWS) -> DataFrame:
-    """Coefficients ``(key, position, coefficient)`` per usable upload; position 0 is
+        train_rows: int = TRAIN_ROWS, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Coefficients ``(key, position, coefficient, converged)`` per usable upload; position 0 is
     the intercept of the uncentred design.  ``which`` limits the uploads.
 
-    All uploads are fitted together, one pandas task each, from their training
-    rows alone.  Of uploads with more than ``train_rows`` of them a classifier uses about that
-    many, chosen by a hash; least squares uses all.  An upload whose fit does not
-    converge gets no coefficients.
+    All uploads are fitted together from their training rows alone.  Of uploads with more than
+    ``train_rows`` of them a classifier uses about that many, chosen by a hash; least squares uses all.
+    One pandas task fits an upload, but for least squares with more than ``task_rows``: there all tasks
+    share the steps (see ``least_squares``), which gives the same solution.
     """
     ups = design.uploads.where("usable").select(key, "n_features")
     if which is not None:
         ups = ups.join(which, key, "left_semi")
     train = design.rows.where(~F.col("is_test") & F.col("label").isNotNull()).join(ups, key)
+    sizes = train.groupBy(key).agg(F.count(F.lit(1)).alias("n_train"))
+    columns = [F.col(key).cast("long").alias("key"), "weight", "label", "idx", "val"]
     if kind == "logistic":
-        sizes = train.groupBy(key).agg(F.count(F.lit(1)).alias("n_train"))
         place = F.pmod(F.xxhash64("dataset_id", "row_no"), F.lit(1_000_000))
-        train = train.join(sizes, key).where(place < F.lit(1_000_000.0) * train_rows / F.col("n_train"))
-    rows = train.select(F.col(key).cast("long").alias("key"), "weight", "label", "idx", "val", "n_features")
-    fn = fit_logistic_upload if kind == "logistic" else fit_least_squares_upload
-    return rows.groupBy("key").applyInPandas(fn, COEF_SCHEMA).withColumnRenamed("key", key)
+        chosen = train.join(sizes, key).where(place < F.lit(1_000_000.0) * train_rows / F.col("n_train"))
+        return (chosen.select(*columns, "n_features").groupBy("key").applyInPandas(fit_logistic_upload, COEF_SCHEMA)
+                .withColumnRenamed("key", key))
+    large = cut_lineage(sizes.where(F.col("n_train") > task_rows).select(key))
+    if large.isEmpty():
+        small, shared = train, None
+    else:
+        small = train.join(large, key, "left_anti")
+        shared = least_squares.fit_blocks(train.join(large, key, "left_semi").select(*columns, "row_no"))
+    coefs = small.select(*columns, "n_features").groupBy("key").applyInPandas(fit_least_squares_upload, COEF_SCHEMA)
+    return (coefs if shared is None else coefs.unionByName(shared)).withColumnRenamed("key", key)
 
 
 def decision(design: Design, coefs: DataFrame, key: str) -> DataFrame:

@@ -83,7 +83,7 @@ def baseline_by_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def baseline_of(d: models.Design, coefs: DataFrame) -> DataFrame:
-    fitted = coefs.select(KEY).distinct().withColumn("fitted", F.lit(True))
+    fitted = coefs.groupBy(KEY).agg(F.lit(True).alias("fitted"), F.bool_and("converged").alias("converged"))
     acc = accuracy_of(d, coefs)
     out = d.uploads.select(KEY, "target").join(fitted, KEY, "left").join(acc, KEY, "left")
     ok = F.coalesce(F.col("fitted"), F.lit(False))
@@ -91,7 +91,8 @@ def baseline_of(d: models.Design, coefs: DataFrame) -> DataFrame:
         F.when(F.col("target").isNull(), F.lit(NO_TARGET))
         .when(ok & F.col("score").isNotNull(),
               F.concat(F.lit("Trained classification model; validation score: "),
-                       format_three_decimals(F.col("score"))))
+                       format_three_decimals(F.col("score")),
+                       F.when(F.col("converged"), "").otherwise(" (training stopped before it converged)")))
     )
     return out.select(F.col(KEY).alias("dataset_id"), "target",
                       F.when(ok, "classification").alias("task"),

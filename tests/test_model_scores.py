@@ -22,8 +22,9 @@ def _design(spark, labels):
     return models.Design(spark.createDataFrame(rows, ROWS), None, uploads)
 
 
-def _coefs(spark):
-    return spark.createDataFrame([(1, 0, -1.0), (1, 1, 2.0)], f"{KEY} long, position int, coefficient double")
+def _coefs(spark, converged=True):
+    return spark.createDataFrame([(1, 0, -1.0, converged), (1, 1, 2.0, converged)],
+                                 f"{KEY} long, position int, coefficient double, converged boolean")
 
 
 def test_accuracy_and_its_sentence(spark):
@@ -32,6 +33,8 @@ def test_accuracy_and_its_sentence(spark):
     row = model_plans.baseline_of(design, _coefs(spark)).first()
     assert (row.target, row.task, row.score) == ("t", "classification", 0.5)
     assert row.message == "Trained classification model; validation score: 0.500"
+    late = model_plans.baseline_of(design, _coefs(spark, converged=False)).first()
+    assert late.score == 0.5 and late.message == row.message + " (training stopped before it converged)"
 
 
 @pytest.mark.parametrize("labels, expected", [

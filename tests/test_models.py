@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.operators import models
+from tablescope.operators import least_squares, models
 from tablescope.plans.by_upload import KEY, keyed_uploads
+from tablescope.session import cut_lineage
 
 
 def _table(seed=5, n=400):
@@ -76,10 +77,13 @@ def test_logistic_matches_newton(spark, table):
         np.testing.assert_allclose(got[names].to_numpy(), expected.to_numpy(), atol=1e-6)
 
 
-def test_least_squares_is_minimum_norm(spark, table):
+@pytest.mark.parametrize("task_rows", [models.TASK_ROWS, 0])
+def test_least_squares_is_minimum_norm(spark, table, monkeypatch, task_rows):
+    monkeypatch.setattr(least_squares.fit_blocks, "__defaults__", (70, 200))  # several blocks per upload
     pdf, keyed = table
     design = models.build_design(keyed, KEY, "visits")
-    coefs = models.fit(design, KEY, "least_squares")
+    coefs = cut_lineage(models.fit(design, KEY, "least_squares", task_rows=task_rows))
+    assert coefs.where("not converged").isEmpty()
     scored = models.decision(design, coefs, KEY).where(F.col("is_test")).toPandas()
     for ds in (11, 12):
         sub, z, names, test = _dense(pdf, ds)
