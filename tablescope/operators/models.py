@@ -39,7 +39,7 @@ NOT_FITTED = pd.DataFrame({"key": [], "position": [], "coefficient": [], "conver
 @dataclass
 class Design:
     """``rows``: ``key, row_no, dataset_id, weight, label, is_test, idx, val``.
-    ``features``: ``key, position, feature_name, source_column, category, mean, std``.
+    ``features``: ``key, position, feature_name, source_column, ordinal, category, mean, std``.
     ``uploads``: ``key, usable, target, n_features, low, high``.
     """
 
@@ -77,7 +77,7 @@ def build_design(keyed: DataFrame, key: str, target: str | None = None) -> Desig
     num_pos = F.row_number().over(Window.partitionBy(key).orderBy("src_ordinal")).cast("int")
     num_feats = num_feats.select(
         key, num_pos.alias("position"), F.col("column_name").alias("feature_name"),
-        F.col("column_name").alias("source_column"), F.lit(None).cast("string").alias("category"),
+        F.col("column_name").alias("source_column"), F.col("src_ordinal").alias("ordinal"), F.lit(None).cast("string").alias("category"),
         "mean", "std", "has_inf")
 
     cats = features.category_counts(keyed, [key]).join(
@@ -93,7 +93,7 @@ def build_design(keyed: DataFrame, key: str, target: str | None = None) -> Desig
     cat_feats = slots.join(offsets, [key, "src_ordinal"]).join(n_num, key, "left").select(
         key, (F.coalesce(F.col("n_num"), F.lit(0)) + F.col("off") + F.col("slot")).cast("int").alias("position"),
         F.concat(F.col("column_name"), F.lit("_"), F.col("category")).alias("feature_name"),
-        F.col("column_name").alias("source_column"), "category", p.alias("mean"), F.sqrt(var).alias("std"),
+        F.col("column_name").alias("source_column"), F.col("src_ordinal").alias("ordinal"), "category", p.alias("mean"), F.sqrt(var).alias("std"),
         F.lit(False).alias("has_inf"))
     # Rows and upload facts both derive from the feature table: store it once.
     feats = cut_lineage(num_feats.unionByName(cat_feats))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.columns import format_three_decimals, q
 from tablescope.operators import models
+from tablescope.operators.cleaning import blank_to_null
 from tablescope.plans.by_upload import KEY, keyed_uploads
 from tablescope.plans.bulk_table import raw
 from tablescope.session import cut_lineage, output_dir
@@ -105,7 +106,7 @@ def save_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     Models go to ``<out_dir>/dataset_id=<id>/`` (replacing earlier models of
     the same uploads): one row per feature with its source column, category,
     scaling and coefficient, plus the intercept at position 0.  ``load_model``
-    and ``score_saved`` reproduce the predictions from raw rows.
+    with ``score_saved`` or ``score_saved_cells`` reproduces the predictions from raw rows or parsed cells.
     """
     out_dir = out_dir or output_dir(spark, "models")
     return save_models_of(*logistic_models(spark, base_dir), out_dir)
@@ -113,10 +114,11 @@ def save_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
 
 def save_models_of(d: models.Design, coefs: DataFrame, out_dir: str) -> DataFrame:
     table = d.features.join(coefs, [KEY, "position"]).select(
-        KEY, "position", "feature_name", "source_column", "category", "mean", "std", "coefficient")
+        KEY, "position", "feature_name", "source_column", "ordinal", "category", "mean", "std", "coefficient")
     intercept = coefs.where(F.col("position") == 0).select(
         KEY, "position", F.lit(models.INTERCEPT).alias("feature_name"),
-        F.lit(None).cast("string").alias("source_column"), F.lit(None).cast("string").alias("category"),
+        F.lit(None).cast("string").alias("source_column"), F.lit(None).cast("int").alias("ordinal"),
+        F.lit(None).cast("string").alias("category"),
         F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("std"), "coefficient")
     targets = d.uploads.select(KEY, "target", "low", "high")
     saved = table.unionByName(intercept).join(targets, KEY).withColumnRenamed(KEY, "dataset_id")
@@ -135,37 +137,39 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
 
 
 def score_saved(model: DataFrame, rows: DataFrame) -> DataFrame:
-    """Decision values of raw rows under a stored model, by joins only.
+    """``dataset_id, row_no, decision`` of raw bulk rows under a stored model.
 
-    ``rows`` are raw bulk rows (``dataset_id, row_no`` and the columns);
-    blank text and NaN are cleaned as in training.
+    ``rows`` hold ``dataset_id, row_no`` and the columns; blank text and NaN are cleaned as in training.
     """
-    from tablescope.operators.cleaning import blank_to_null
-
     # Rows equal in (dataset_id, row_no) are copies: score each once.
     clean = blank_to_null(rows).dropDuplicates(["dataset_id", "row_no"])
-    feats = model.where(F.col("position") > 0)
-    numeric = feats.where(F.col("category").isNull())
-    cats = feats.where(F.col("category").isNotNull())
-    long = clean.select(F.col("dataset_id").alias("_ds"), F.col("row_no").alias("_row"), F.inline(F.array(*[
-        F.struct(F.lit(c).alias("source_column"), F.col(f"`{c}`").cast("string").alias("text"))
-        for c in clean.columns]))).withColumnRenamed("_ds", "dataset_id").withColumnRenamed("_row", "row_no")
-    num_part = long.join(numeric, ["dataset_id", "source_column"]).select(
-        "dataset_id", "row_no",
-        F.when(F.col("std") > 0, F.coalesce(F.col("text").cast("double"), F.lit(0.0)) / F.col("std")
-               * F.col("coefficient")).otherwise(0.0).alias("t"))
-    cat_part = long.withColumn("category", F.coalesce(F.col("text"), F.lit("NA"))).join(
-        cats, ["dataset_id", "source_column", "category"]).select(
-        "dataset_id", "row_no",
-        F.when(F.col("std") > 0, F.col("coefficient") / F.col("std")).otherwise(0.0).alias("t"))
-    # Intercept of the uncentred design: centred intercept minus w . mu / sigma.
-    shift = feats.groupBy("dataset_id").agg(F.sum(F.when(F.col("std") > 0, F.col("coefficient") * F.col("mean")
-                                                         / F.col("std")).otherwise(0.0)).alias("shift"))
-    b = model.where(F.col("position") == 0).select("dataset_id", F.col("coefficient").alias("b0"))
-    dots = num_part.unionByName(cat_part).groupBy("dataset_id", "row_no").agg(F.sum("t").alias("dot"))
-    base = clean.select("dataset_id", "row_no").distinct()
-    return base.join(b, "dataset_id").join(dots, ["dataset_id", "row_no"], "left").select(
-        "dataset_id", "row_no", (F.coalesce(F.col("dot"), F.lit(0.0)) + F.col("b0")).alias("decision"))
+    values = clean.select(F.col("dataset_id").alias("_ds"), F.col("row_no").alias("_row"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("source_column"), q(c).cast("string").alias("value"), q(c).cast("string").try_cast("double").alias("num"))
+        for c in clean.columns]))).withColumnsRenamed({"_ds": "dataset_id", "_row": "row_no"})
+    return decisions(model, clean.select("dataset_id", "row_no"), values, "source_column")
+
+
+def score_saved_cells(model: DataFrame, cells: DataFrame) -> DataFrame:
+    """``score_saved`` for the parsed cells of text, JSON and workbook uploads (see ``operators.cell_profile``)."""
+    return decisions(model, cells.select("dataset_id", "row_no").distinct(), cells, "ordinal")
+
+
+def decisions(model: DataFrame, rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """Decision values by joins: ``values (dataset_id, row_no, column, value, num)`` may leave out missing ones."""
+    weight = F.when(F.col("std") > 0, F.col("coefficient") / F.col("std")).otherwise(0.0)
+    weights = model.where(F.col("position") > 0).select("dataset_id", column, "category", weight.alias("w"))
+    numbers, texts = weights.where(F.col("category").isNull()), weights.where(F.col("category").isNotNull())
+    present = values.where(F.col("value").isNotNull()).select("dataset_id", "row_no", column, F.col("value").alias("category"), "num")
+    terms = present.drop("category").join(numbers, ["dataset_id", column]).select("dataset_id", "row_no", (F.col("num") * F.col("w")).alias("t"))
+    terms = terms.unionByName(present.join(texts, ["dataset_id", column, "category"]).select("dataset_id", "row_no", F.col("w").alias("t")))
+    # Every row starts as if all its text were missing; text that is there takes that back.
+    missing = texts.where(F.col("category") == "NA")
+    terms = terms.unionByName(present.drop("category").join(missing, ["dataset_id", column]).select("dataset_id", "row_no", (-F.col("w")).alias("t")))
+    start = model.where(F.col("position") == 0).select("dataset_id", F.col("coefficient").alias("w")).unionByName(
+        missing.select("dataset_id", "w")).groupBy("dataset_id").agg(F.sum("w").alias("start"))
+    sums = terms.groupBy("dataset_id", "row_no").agg(F.sum("t").alias("sum"))
+    return rows.join(start, "dataset_id").join(sums, ["dataset_id", "row_no"], "left").select(
+        "dataset_id", "row_no", (F.coalesce(F.col("sum"), F.lit(0.0)) + F.col("start")).alias("decision"))
 
 
 def predict_missing_labels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -181,7 +181,7 @@ def infer_types(cells: DataFrame) -> DataFrame:
     """Type of every column as a text reader infers it, before cleaning.
 
     ``(dataset_id, ordinal, column_name, spark_type, kind)``: all integers give
-    ``bigint``, all numbers ``double``, all boolean spellings ``boolean``, no
+    ``bigint`` where no field is missing, all other numbers ``double``, all boolean spellings ``boolean``, no
     value at all ``double``, anything else ``string``.  A boolean column with
     a missing field reads as text, so its kind is categorical.
     """
@@ -195,8 +195,8 @@ def infer_types(cells: DataFrame) -> DataFrame:
     )
     t = (
         F.when(F.col("n_values") == 0, "double")
-        .when(F.col("all_int"), "bigint")
-        .when(F.col("all_num"), "double")
+        .when(F.col("all_int") & (F.col("n_values") == F.col("n_cells")), "bigint")
+        .when(F.col("all_num") | F.col("all_int"), "double")
         .when(F.col("all_bool"), "boolean")
         .otherwise("string")
     )

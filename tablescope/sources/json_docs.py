@@ -190,7 +190,10 @@ def cell_missing(value: Column, vtype: Column) -> Column:
 
 
 def infer_kinds(docs: JsonDocs) -> DataFrame:
-    """``(dataset_id, ordinal, column_name, kind)`` for every column of every readable document."""
+    """``(dataset_id, ordinal, column_name, kind, nested)`` for every column of every readable document.
+
+    A column that holds an object or an array is categorical and ``nested``.
+    """
     c = docs.cells
     v, t = F.col("value"), F.col("vtype")
     present = (t != "VOID") & v.isNotNull()
@@ -209,11 +212,11 @@ def infer_kinds(docs: JsonDocs) -> DataFrame:
     agg = agg.join(rows, "dataset_id")
     kind = (
         F.when(F.col("n_values") == 0, "numeric")
+        .when(F.col("any_nested"), "categorical")
         .when(date_name & F.col("all_dates"), "other")
         .when(F.col("all_numbers"), "numeric")
         .when(F.col("all_bools") & (F.col("n_values") == F.col("n_rows")), "other")
         .when(F.col("all_bools"), "numeric")
-        .when(F.col("any_nested"), "other")
         .otherwise("categorical")
     )
-    return agg.select("dataset_id", "ordinal", "column_name", kind.alias("kind"))
+    return agg.select("dataset_id", "ordinal", "column_name", kind.alias("kind"), F.coalesce("any_nested", F.lit(False)).alias("nested"))

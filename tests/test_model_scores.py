@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablescope.operators import features, models
+from tablescope.operators import cell_profile, features, models
 from tablescope.plans import models as model_plans
 from tablescope.plans import named_targets
 from tablescope.plans.by_upload import KEY, keyed_uploads
@@ -91,3 +91,21 @@ def test_task_follows_from_the_named_columns_values(spark):
     got = {r[KEY]: (r.task, r.fits) for r in named_targets.tasks_of(labels).collect()}
     assert got == {1: ("classification", True), 2: ("classification", False), 3: ("regression", True),
                    4: ("regression", False), 5: ("regression", False)}
+
+
+@pytest.mark.parametrize("values, kind, high", [
+    (["True", "true", "FALSE"], "other", "true"),
+    (["9", "9.0", "10"], "numeric", "10"),
+    (["b", "a", "a"], "categorical", "b"),
+])
+def test_labels_go_by_value(spark, values, kind, high):
+    cells = [(1, n, str(n), 1, "t", kind, values[n % 3], float(values[n % 3]) if kind == "numeric" else None) for n in range(30)]
+    cells += [(1, n, str(n), 2, "x", "numeric", str(n), float(n)) for n in range(30)]
+    cells += [(1, n, str(n), 3, "list", "nested", "[1]" if n % 4 else "[2]", None) for n in range(30)]
+    df = spark.createDataFrame(cells, "dataset_id long, row_no long, row_key string, ordinal int, column_name string, "
+                                      "kind string, value string, num double")
+    design = cell_profile.model_design(df, spark.createDataFrame([(1, 30)], "dataset_id long, n_rows long"), KEY)
+    labels = {row.row_no: row.label for row in design.rows.collect()}
+    same = {"True": "true", "FALSE": "false", "9.0": "9"}
+    assert labels == {n: float(same.get(values[n % 3], values[n % 3]) == high) for n in range(30)}
+    assert design.features.where("source_column = 'list'").isEmpty()

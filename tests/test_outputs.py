@@ -8,10 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.operators import models
-from tablescope.plans import analysis, by_upload, bulk_table
+from tablescope.operators import cell_profile, models
+from tablescope.plans import analysis, by_upload, bulk_table, uploads
 from tablescope.plans import models as model_plans
 from tablescope.plans.by_upload import KEY
+from tablescope.session import cut_lineage
 
 from conftest import scale_dir
 
@@ -48,6 +49,19 @@ def test_saved_model_scores_raw_rows_like_the_fit(spark, scratch_dir):
     assert worst < 1e-9
 
 
+def test_saved_model_scores_parsed_cells_like_the_fit(spark, scratch_dir):
+    u = uploads.read_uploads(spark, SF)
+    design = cell_profile.model_design(u.cells, u.sizes, KEY)
+    coefs = cut_lineage(models.fit(design, KEY, "logistic"))
+    model_plans.save_models_of(design, coefs, f"{scratch_dir}/models")
+    fitted = models.decision(design, coefs, KEY).select(F.col(KEY).alias("dataset_id"), "row_no", "decision")
+    model = model_plans.load_model(spark, f"{scratch_dir}/models")
+    again = model_plans.score_saved_cells(model, u.cells).withColumnRenamed("decision", "again")
+    both = fitted.join(again, ["dataset_id", "row_no"]).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("decision") - F.col("again"))).alias("worst")).first()
+    assert both["n"] == fitted.count() > 0 and both["worst"] < 1e-9
+
+
 def test_resume_replaces_only_stopped_runs(spark, scratch_dir):
     out = os.path.join(scratch_dir, "reports")
     analysis.publish_report_tables(spark, SF, out)

@@ -82,7 +82,13 @@ def test_types_are_inferred_before_cleaning(delimited):
     assert types[(1, "id")] == ("bigint", "numeric")
     assert types[(1, "amount")] == ("double", "numeric")
     assert types[(1, "day")] == ("string", "categorical")
-    assert types[(3, "amount")] == ("bigint", "numeric")
+    assert types[(3, "amount")] == ("double", "numeric")
+
+
+def test_whole_numbers_with_gaps_are_doubles(spark):
+    cells = [(1, row, 1, "n", value) for row, value in enumerate(["1", None, "3"])] + [(1, row, 2, "m", "7") for row in range(3)]
+    df = spark.createDataFrame(cells, "dataset_id long, row_no long, ordinal int, column_name string, value string")
+    assert {r.column_name: r.spark_type for r in infer_types(df).collect()} == {"n": "double", "m": "bigint"}
 
 
 def test_ingest_report_counts_kept_columns(delimited):
@@ -123,7 +129,7 @@ def test_json_values_and_kinds(docs):
     kinds = {(r.dataset_id, r.column_name): r.kind for r in infer_kinds(docs).collect()}
     assert kinds[(1, "placed_at")] == "other"
     assert kinds[(1, "a")] == "numeric"
-    assert kinds[(1, "n")] == "other"
+    assert kinds[(1, "n")] == "categorical"
     assert kinds[(1, "b")] == "numeric"
     assert kinds[(3, "d")] == "categorical"
 
