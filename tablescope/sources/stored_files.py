@@ -11,11 +11,10 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
-from urllib.parse import unquote, urlparse
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import BLANK_PATTERN
@@ -35,17 +34,26 @@ TYPED = ("dataset_id long, row_no long, ordinal int, column_name string, kind st
 BATCH_ROWS = 4_096
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; one without is on the cluster's default file system, as Spark reads it."""
+    jvm = spark.sparkContext._jvm
+    own = jvm.org.apache.hadoop.fs.Path(path)
+    return own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(own).toString()
+
+
 def file_system(root: str):
-    """The file system that ``root`` names and the root's path in it."""
+    """The file system of a qualified ``root`` and the root's path in it."""
     from pyarrow import fs
 
-    if urlparse(root).scheme in ("", "file"):
-        return fs.LocalFileSystem(), unquote(urlparse(root).path) if root.startswith("file:") else root
+    if root.startswith("file:"):
+        return fs.LocalFileSystem(), root.removeprefix("file:")
     return fs.FileSystem.from_uri(root)
 
 
 def store_files(files: DataFrame, root: str) -> None:
     """Save each ``content`` of ``files (path, content)`` at ``path`` below ``root``, replacing the file there."""
+    root = qualified(files.sparkSession, root)
+
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, top = file_system(root)
         for batch in batches:
@@ -61,6 +69,9 @@ def store_files(files: DataFrame, root: str) -> None:
 
 def read_files(paths: DataFrame, root: str) -> DataFrame:
     """``dataset_id, file_name, file_kind, content`` of the files that ``paths (dataset_id, path)`` names below ``root``."""
+    root = qualified(paths.sparkSession, root)
+
+    # Spark's reader of whole files passes over empty ones and names that start with an underscore.
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, top = file_system(root)
         for batch in batches:

@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from conftest import scale_dir
+
+from tablescope.plans import workbook_uploads
 from tablescope.sources.files import header_names, load_table
 
 PLAIN = ('name,id,amount,day\n"Smith, Ann",1,2.5,2024-01-02\n"He said ""hi""",2,NA,2024-01-03\n'
@@ -52,6 +56,32 @@ def test_json_and_parquet(spark, scratch_dir):
     assert load_table(spark, path).count() == 2
 
 
+def test_json_columns_rows_and_types(spark, scratch_dir):
+    records = b'[{"z": 1, "a": "x", "f": true, "n": {"k": 1}}, {}, {"a": "7", "z": 2.5, "f": false}]'
+    df = load_table(spark, _write(scratch_dir, "r.json", records))
+    assert df.dtypes == [("z", "double"), ("a", "string"), ("f", "boolean"), ("n", "string")]
+    assert [tuple(r) for r in df.collect()] == [(1.0, "x", True, '{"k":1}'), (None,) * 4, (2.5, "7", False, None)]
+    columns = load_table(spark, _write(scratch_dir, "c.json", b'{"b": {"0": 5, "1": 6}, "a": {"0": "u", "1": "v"}}'))
+    assert columns.columns == ["b", "a"] and [tuple(r) for r in columns.collect()] == [(5, "u"), (6, "v")]
+    with pytest.raises(ValueError, match="not valid JSON"):
+        load_table(spark, _write(scratch_dir, "broken.json", b'[{"a": 1'))
+
+
+def test_workbook_from_a_path(spark, scratch_dir):
+    stored = spark.read.parquet(f"{scale_dir('0.01')}/file_paths.parquet").where("path ilike '%.xlsx'")
+    row = stored.orderBy(F.length("content"), "dataset_id").first()
+    df = load_table(spark, _write(scratch_dir, "book.XLSX", bytes(row["content"])))
+    u = workbook_uploads.parsed(spark, scale_dir("0.01"), stored.where(F.col("dataset_id") == row["dataset_id"]))
+    cells = {(r.row_no, r.column_name): r.value for r in u.cells.collect()}
+    text = [name for name, kind in df.dtypes if kind == "string"]
+    assert text and len(df.columns) == len({name for _, name in cells})
+    numbers = sorted({n for n, _ in cells})
+    got = {(n, name): r[name] for n, r in zip(numbers, df.collect(), strict=True) for name in text if r[name] is not None}
+    assert got == {key: value for key, value in cells.items() if key[1] in text and value is not None}
+    with pytest.raises(ValueError, match="not a readable workbook"):
+        load_table(spark, _write(scratch_dir, "broken.xlsx", b"no zip"))
+
+
 def test_analyze_file_writes_the_report(spark, scratch_dir):
     from tablescope.plans.analysis import analyze_file
 
