@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import BLANK_PATTERN
+from tablescope.session import cut_lineage
 from tablescope.sources.suffixes import file_kind
 
 SHEET = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -32,6 +33,8 @@ TYPED = ("dataset_id long, row_no long, ordinal int, column_name string, kind st
          "n_rows long, error string")
 #: Rows of a Parquet file that are turned into cells at once.
 BATCH_ROWS = 4_096
+#: Tasks that read Parquet files, at most.
+MOST_TASKS = 10_000
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -68,20 +71,26 @@ def store_files(files: DataFrame, root: str) -> None:
 
 
 def read_files(paths: DataFrame, root: str) -> DataFrame:
-    """``dataset_id, file_name, file_kind, content`` of the files that ``paths (dataset_id, path)`` names below ``root``."""
+    """``dataset_id, file_name, file_kind, root, path, content`` of the files that ``paths (dataset_id, path)`` names below ``root``.
+
+    Parquet files may be large and are read by their parts later (see ``parquet_cells``): their ``content`` is null.
+    """
     root = qualified(paths.sparkSession, root)
+    name = F.substring_index("path", "/", -1)
 
     # Spark's reader of whole files passes over empty ones and names that start with an underscore.
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, top = file_system(root)
         for batch in batches:
-            for dataset_id, path in zip(batch["dataset_id"], batch["path"]):
-                with system.open_input_stream(posixpath.join(top, path), compression=None) as file:
-                    yield pd.DataFrame({"dataset_id": [dataset_id], "path": [path], "content": [file.read()]})
+            for dataset_id, path, kind in batch.itertuples(index=False):
+                content = None
+                if kind != "parquet":
+                    with system.open_input_stream(posixpath.join(top, path), compression=None) as file:
+                        content = file.read()
+                yield pd.DataFrame({"dataset_id": [dataset_id], "path": [path], "content": [content]})
 
-    files = paths.select("dataset_id", "path").mapInPandas(read, "dataset_id long, path string, content binary")
-    name = F.substring_index("path", "/", -1)
-    return files.select("dataset_id", name.alias("file_name"), file_kind(name).alias("file_kind"), "content")
+    files = paths.select("dataset_id", "path", file_kind(name).alias("kind")).mapInPandas(read, "dataset_id long, path string, content binary")
+    return files.select("dataset_id", name.alias("file_name"), file_kind(name).alias("file_kind"), F.lit(root).alias("root"), "path", "content")
 
 
 def text_lines(files: DataFrame) -> DataFrame:
@@ -146,39 +155,83 @@ def workbook_cells(files: DataFrame) -> DataFrame:
     return files.select("dataset_id", "content").mapInPandas(read, CELLS)
 
 
+def parquet_parts(files: DataFrame) -> DataFrame:
+    """The row groups of Parquet files ``(dataset_id, root, path)``, from their footers.
+
+    Each has its number ``part`` and the rows ``before`` it; a last row per file has its ``n_rows``, or the ``error``
+    that stopped it.
+    """
+    schema = "dataset_id long, root string, path string, part int, before long, n_rows long, error string"
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import ArrowException
+
+        for batch in batches:
+            for file in batch.itertuples(index=False):
+                rows, before = [], 0
+                try:
+                    with parquet_file(file.root, file.path) as table:
+                        for part in range(table.num_row_groups):
+                            rows.append((*file, part, before, None, None))
+                            before += table.metadata.row_group(part).num_rows
+                    rows.append((*file, None, None, before, None))
+                except (ArrowException, OSError) as error:
+                    rows = [(*file, None, None, None, f"not a readable Parquet file: {error}")]
+                yield pd.DataFrame(rows, columns=names).astype({"part": "Int32", "before": "Int64", "n_rows": "Int64"})
+
+    return files.select("dataset_id", "root", "path").mapInPandas(read, schema)
+
+
+def parquet_file(root: str, path: str):
+    import pyarrow.parquet as pq
+
+    system, top = file_system(root)
+    return pq.ParquetFile(system.open_input_file(posixpath.join(top, path)))
+
+
 def parquet_cells(files: DataFrame) -> DataFrame:
-    """Typed rows of Parquet files as cells; a last row per file has its ``n_rows``, or the ``error`` that stopped it."""
+    """Typed rows of Parquet files as cells; a last row per file has its ``n_rows``, or the ``error`` that stopped it.
+
+    A task reads one row group at a time, so a large file spreads over tasks and no file is held whole.
+    """
     names = [part.split()[0] for part in TYPED.split(", ")]
+    parts = cut_lineage(parquet_parts(files))
+    groups = parts.where(F.col("part").isNotNull())
 
-    def cells(dataset_id: int, content: bytes) -> Iterator[pd.DataFrame]:
+    def cells(part) -> Iterator[pd.DataFrame]:
         import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        table, before = pq.ParquetFile(io.BytesIO(content)), 0
-        for rows in table.iter_batches(BATCH_ROWS):
-            for at, (field, column) in enumerate(zip(rows.schema, rows.columns), 1):
-                kind = field.type
-                number = pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_decimal(kind)
-                text = pa.types.is_string(kind) or pa.types.is_large_string(kind)
-                values = [None if v is None or v != v else str(v) for v in column.to_pylist()]
-                yield pd.DataFrame({
-                    "dataset_id": dataset_id, "row_no": range(before + 1, before + len(values) + 1), "ordinal": at,
-                    "column_name": field.name, "kind": "numeric" if number else "categorical" if text else "other",
-                    "value": values, "num": [float(v) if number and v is not None else None for v in values],
-                    "n_rows": None, "error": None})
-            before += rows.num_rows
-        yield pd.DataFrame([(dataset_id, *[None] * 6, before, None)], columns=names)
+
+        with parquet_file(part.root, part.path) as table:
+            before = part.before
+            for rows in table.iter_batches(BATCH_ROWS, row_groups=[part.part]):
+                for at, (field, column) in enumerate(zip(rows.schema, rows.columns), 1):
+                    kind = field.type
+                    number = pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_decimal(kind)
+                    text = pa.types.is_string(kind) or pa.types.is_large_string(kind)
+                    values = [None if v is None or v != v else str(v) for v in column.to_pylist()]
+                    yield pd.DataFrame({
+                        "dataset_id": part.dataset_id, "row_no": range(before + 1, before + len(values) + 1), "ordinal": at,
+                        "column_name": field.name, "kind": "numeric" if number else "categorical" if text else "other",
+                        "value": values, "num": [float(v) if number and v is not None else None for v in values],
+                        "n_rows": None, "error": None})
+                before += rows.num_rows
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import ArrowException
 
         for batch in batches:
-            for dataset_id, content in zip(batch["dataset_id"], batch["content"]):
+            for part in batch.itertuples(index=False):
                 try:
-                    yield from cells(dataset_id, content)
+                    yield from cells(part)
                 except (ArrowException, OSError) as error:
-                    yield pd.DataFrame([(dataset_id, *[None] * 7, f"not a readable Parquet file: {error}")], columns=names)
+                    yield pd.DataFrame([(part.dataset_id, *[None] * 7, f"not a readable Parquet file: {error}")], columns=names)
 
-    found = files.select("dataset_id", "content").mapInPandas(read, TYPED)
+    tasks = min(max(groups.count(), 1), MOST_TASKS)
+    found = cut_lineage(groups.repartition(tasks, "path", "part").mapInPandas(read, TYPED))
+    errors = found.select("dataset_id", "error").unionByName(parts.select("dataset_id", "error")).where(F.col("error").isNotNull())
+    broken = errors.groupBy("dataset_id").agg(F.min("error").alias("error"))
+    ends = parts.where(F.col("n_rows").isNotNull()).select("dataset_id", "n_rows")
     blank = (F.col("kind") == "categorical") & F.col("value").rlike(BLANK_PATTERN)
-    return found.withColumn("value", F.when(~blank, F.col("value")))
+    whole = found.unionByName(ends, allowMissingColumns=True).join(broken, "dataset_id", "left_anti")
+    return whole.unionByName(broken, allowMissingColumns=True).withColumn("value", F.when(~blank, F.col("value")))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from conftest import scale_dir
 
 from tablescope.plans import uploads
-from tablescope.sources.stored_files import first_sheet, read_files, store_files
+from tablescope.sources.stored_files import first_sheet, parquet_cells, parquet_parts, read_files, store_files
 from tablescope.sources.tables import read_table
 
 CELL = ["dataset_id", "row_no", "row_key", "ordinal", "column_name", "kind", "value", "num"]
@@ -48,6 +48,24 @@ def test_odd_files(spark, scratch_dir):
         ("other", None), ("other", None), ("other", None), ("other", "True"), ("other", None), ("other", "False")]
 
 
+def test_parquet_files_are_read_by_row_group(spark, scratch_dir):
+    whole, cut = io.BytesIO(), None
+    pq.write_table(pa.table({"n": range(1_000), "t": [str(n) for n in range(1_000)]}), whole, row_group_size=70)
+    cut = bytearray(whole.getvalue())
+    cut[4:2_000] = bytes(1_996)  # made-up damage: the footer stays readable, the first rows do not
+    files = spark.createDataFrame([(1, "a/one.parquet", bytearray(whole.getvalue())), (2, "a/_cut.parquet", cut)],
+                                  "dataset_id long, path string, content binary")
+    store_files(files, scratch_dir)
+    read = read_files(files, scratch_dir)
+    assert read.where("content is not null").isEmpty()
+    assert parquet_parts(read).where("dataset_id = 1 and part is not null").count() == 15
+    cells = parquet_cells(read).collect()
+    assert sorted(c.row_no for c in cells if c.dataset_id == 1 and c.ordinal == 1) == list(range(1, 1_001))
+    assert all(c.num == c.row_no - 1 for c in cells if c.ordinal == 1)
+    assert [c.n_rows for c in cells if c.dataset_id == 1 and c.n_rows] == [1_000]
+    assert [bool(c.error) for c in cells if c.dataset_id == 2] == [True]
+
+
 def test_workbook_with_styled_text_formulas_and_built_in_dates():
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     link = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
