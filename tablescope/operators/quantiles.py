@@ -13,7 +13,8 @@ one task.  This operator instead works in three passes over a long table of
    (``min`` and ``max`` always qualify, so small groups simply fall back to
    their whole range).
 3. Only the values strictly inside the bracket are sorted within their group
-   (about ``4 n / accuracy`` rows), and the wanted ranks are read off.
+   (about ``4 n / accuracy`` rows), and the wanted ranks are read off.  Where a bracket
+   holds more than ``sorted_rows``, all tasks share the sort, each with a range of the values.
 
 Ties are counted, never collected, so a column that is 80 % zeros costs nothing
 extra.  The interpolation follows NumPy's ``linear`` method bit for bit:
@@ -28,7 +29,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablescope.operators.running import rank_within
+from tablescope.session import cut_lineage
+
 DEFAULT_ACCURACY = 10000
+#: Values of one bracket that a single task sorts, at most.
+SORTED_ROWS = 1_000_000
 _WIDE_MARGIN = 0.01
 
 
@@ -51,6 +57,7 @@ def exact_quantiles(
     probs: Sequence[float] = (0.25, 0.75),
     accuracy: int = DEFAULT_ACCURACY,
     broadcast_stats: bool = False,
+    sorted_rows: int = SORTED_ROWS,
 ) -> DataFrame:
     """Per group of ``keys``: ``n``, ``mn``, ``mx`` and ``q{i}`` for each ``probs[i]``.
 
@@ -130,7 +137,9 @@ def exact_quantiles(
             k.alias(f"k{i}"), k1.alias(f"k1_{i}"), (h - F.floor(h)).alias(f"t{i}"),
             lo_pick.alias(f"lo{i}"), hi_pick.alias(f"hi{i}"),
         ]
-    brackets = counted.select(*chosen)
+    # The brackets serve both the sort and the result: store the small table once.
+    brackets = cut_lineage(counted.select(*chosen))
+    widest = brackets.agg(*(F.max(F.col(f"hi{i}.lt") - F.col(f"lo{i}.lt") - F.col(f"lo{i}.eq")) for i in range(len(probs)))).first()
 
     # Pass 3: sort only the values strictly inside each bracket.
     inside = F.filter(
@@ -153,9 +162,13 @@ def exact_quantiles(
         .select(*keys, "v", F.explode(inside).alias("b"))
         .select(*keys, "v", "b.pi", "b.ja", "b.jb")
     )
-    w = Window.partitionBy(*keys, "pi").orderBy("v")
+    if max((n for n in widest if n is not None), default=0) > sorted_rows:
+        unique = mids.withColumn("at", F.struct("v", F.monotonically_increasing_id().alias("tie")))
+        ranked = rank_within(unique, [*keys, "pi"], "at", "rank")
+    else:
+        ranked = mids.withColumn("rank", F.row_number().over(Window.partitionBy(*keys, "pi").orderBy("v")))
     picked = (
-        mids.withColumn("j", F.row_number().over(w) - 1)
+        ranked.withColumn("j", F.col("rank") - 1)
         .where((F.col("j") == F.col("ja")) | (F.col("j") == F.col("jb")))
         .groupBy(*keys)
         .agg(*[

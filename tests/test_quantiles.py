@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from tablescope.operators.quantiles import exact_quantiles
+from tablescope.operators.quantiles import SORTED_ROWS, exact_quantiles
 
 
 def _groups():
@@ -21,10 +22,11 @@ def _groups():
     return pd.concat(parts, ignore_index=True)
 
 
-def test_matches_numpy_for_every_group(spark):
+@pytest.mark.parametrize("sorted_rows", [SORTED_ROWS, 3])
+def test_matches_numpy_for_every_group(spark, sorted_rows):
     pdf = _groups()
     df = spark.createDataFrame(pdf).repartition(6)
-    got = exact_quantiles(df, ["g"], "v", (0.25, 0.75)).toPandas().set_index("g")
+    got = exact_quantiles(df, ["g"], "v", (0.25, 0.75), sorted_rows=sorted_rows).toPandas().set_index("g")
     for g, grp in pdf.groupby("g"):
         expected = np.quantile(grp["v"].to_numpy(), [0.25, 0.75])
         assert got.loc[g, "n"] == len(grp)
