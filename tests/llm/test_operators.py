@@ -280,11 +280,30 @@ def test_plain_secret_rules_and_learned_formats(spark, docs, nothing):
         assert got[doc_id]["base_sha256"] == digest
         assert got[doc_id]["n_assign"] == sum(k == 0 for _, k, _ in spans)
     assert got[902]["spans"] == ""
-    assert formats.score(key(hexa, 40)) > 1 > formats.score("international7comparison")
+    assert formats.score(key(hexa, 40)) > secret_formats.THRESHOLD > formats.score("international7comparison")
     assert secret_formats.find_secrets(docs, secret_formats.learn_from(docs)).count() == len(odd_rows())
     assert secret_formats.find_secrets(nothing, secret_formats.learn_from(nothing)).count() == 0
 
 
+def test_secrets_of_published_formats_are_found_in_prose(spark):
+    # All keys are random and made up for the test.
+    chosen = random.Random(21)
+    keys = [k for own in secret_formats.published_examples(20, seed=77).values() for k in own]
+    ordinary = ["internationalisation", "hello-world-2024-07-01", "MAX_CONNECTION_COUNT", "getElementsByTagName", "123456789012",
+                "--------------------", "/usr/share/local/green"]
+    rows = [(n, f"{prose(n, 300)} {k} {prose(n + 1, 300)}") for n, k in enumerate(keys)]
+    rows += [(1_000 + n, f"{prose(n, 200)} {chosen.choice(ordinary)} {w} {prose(n, 5)}") for n, w in enumerate(ordinary * 5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"] for r in secret_formats.find_secrets(df, secret_formats.learn_from(df)).collect()}
+    added = 0
+    for n, key in enumerate(keys):
+        start = rows[n][1].index(key)
+        added += f"format:{start}:{start + len(key)}" in got[n]
+    plain = sum(bool(secret_formats.base_spans(k)) for k in keys)
+    assert added >= 0.95 * (len(keys) - plain)
+    assert all(got[n] == "" for n, _ in rows if n >= 1_000)
+
+
 def plain_personal_data(text: str) -> list[tuple]:
     digits = lambda s: re.sub("[^0-9]", "", s)
 
