@@ -2,8 +2,8 @@
 
 Texts are cut into pre-tokens (a run of spaces with the characters after it).
 The distinct pre-tokens of a batch are held as one ragged array of symbols;
-each step merges, in every sequence at once, its best-scored pair (the
-leftmost of equals).  What survives is counted, and a text's count is the sum
+each step merges, in every sequence at once, its best-scored pair, wherever it
+occurs from left to right until a merge makes room for a better one.  What survives is counted, and a text's count is the sum
 over its pre-tokens.  Characters outside the vocabulary count one token per
 UTF-8 byte.  The counts equal those of the ``sentencepiece`` library.
 """
@@ -62,6 +62,31 @@ class PieceMerger:
         at, known = self._find(self.pair_keys, np.where((left < 0) | (right < 0), -2, left * self.size + right))
         return np.where(known, self.pair_order[at], -1), self.pair_result[at]
 
+    def _together(self, symbols, last, order, result, starts, best) -> np.ndarray:
+        """Places of the best pair of each sequence that merging one by one, from the left, would merge next."""
+        at = np.flatnonzero(order == best)
+        if len(at) < 2:
+            return at
+        # Of pairs that overlap, as in a run of one letter, every second one is merged.
+        number = np.arange(len(at))
+        fresh = np.append(True, np.diff(at) != 1)
+        at = at[(number - np.maximum.accumulate(np.where(fresh, number, 0))) % 2 == 0]
+        sequence = np.searchsorted(starts, at, side="right")
+        first = np.append(True, np.diff(sequence) != 0)
+        if first.all():
+            return at
+        # A merge after which a neighbour pair ranks as well or better is the last of its sequence in this step.
+        whole = result[at]
+        left = np.where(starts[sequence - 1] == at, -1, symbols[at - 1])
+        beside = np.append(False, np.diff(at) == 2) & ~first
+        left[beside] = whole[np.flatnonzero(beside) - 1]
+        right = np.where(last[at + 1], -1, symbols[np.minimum(at + 2, len(symbols) - 1)])
+        better = np.zeros(len(at), dtype=bool)
+        for pair in (self._pairs(left, whole)[0], self._pairs(whole, right)[0]):
+            better |= (pair >= 0) & (pair <= best[at])
+        before = np.cumsum(better) - better
+        return at[before == before[first][np.cumsum(first) - 1]]
+
     def counts(self, pre_tokens: list[str]) -> np.ndarray:
         """Number of tokens of each non-empty pre-token."""
         lengths = np.fromiter(map(len, pre_tokens), dtype=np.int64, count=len(pre_tokens))
@@ -86,11 +111,12 @@ class PieceMerger:
             going = best != NO_PAIR
             if not going.any():
                 break
-            chosen = best[going] & 0xFFFFFFFF
+            lengths = np.diff(np.append(starts, len(symbols)))
+            chosen = self._together(symbols, last, order, result, starts, np.repeat(best >> 32, lengths))
             total -= np.bincount(owner[chosen], minlength=len(total))
             symbols[chosen] = result[chosen]
             last[chosen] = last[chosen + 1]
-            keep = np.repeat(going, np.diff(np.append(starts, len(symbols))))
+            keep = np.repeat(going, lengths)
             keep[chosen + 1] = False
             moved = np.cumsum(keep)[chosen] - 1
             symbols, last, owner, order, result = (x[keep] for x in (symbols, last, owner, order, result))

@@ -78,6 +78,17 @@ def test_token_counts_of_random_texts_equal_the_library():
     assert [n for _, n in token_counts.token_counter(model)(texts)] == [len(ids) for ids in library]
 
 
+def test_token_counts_of_unbroken_runs_equal_the_library():
+    from sentencepiece import SentencePieceProcessor
+
+    model = vocabulary_bytes("piece_bpe_32k.model")
+    chosen = random.Random(31)
+    runs = ["a" * 1_000_000, "ab" * 50_000, "the" * 20_000, "=-" * 30_000, "0123456789" * 5_000, "aab" * 777 + "b", "日本" * 9_999]
+    runs += ["".join(chosen.choices(letters, k=chosen.randint(1, 400))) for letters in ("ab", "the", "aeinst", "abc1", "-=a", "ing") for _ in range(300)]
+    library = SentencePieceProcessor(model_proto=model)
+    assert [n for _, n in token_counts.token_counter(model)(runs)] == [len(library.encode(run)) for run in runs]
+
+
 def test_packed_pieces_rebuild_every_document_without_gaps(docs, nothing):
     from tokenizers import Tokenizer
 
