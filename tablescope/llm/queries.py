@@ -7,7 +7,7 @@ tables; vocabulary files come from the folder in ``$TOKENIZER_DIR``.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.llm import (
@@ -90,8 +90,11 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     found = pii.find_personal_data(read_table(spark, tables_dir, "documents"))
-    counts = (F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(pii.KINDS))
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("long")
+
+    counts = (count(number).alias(f"n_{kind}") for number, kind in enumerate(pii.KINDS))
     return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("base")), 256).alias("base_sha256"),
                         pii.listed(F.col("found")).alias("spans"))
 

@@ -461,6 +461,39 @@ def test_toxicity_finds_unseen_inflections(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, toxicity.train_on(df, df.filter("false"))).count() == 0
 
 
+def test_queries_over_the_documents_table_equal_plain_computations(spark):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    tables = scale_dir("0.001")
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    rows = lambda query: {r["doc_id"]: r for r in query(spark, tables).collect()}
+    library = SentencePieceProcessor(model_proto=vocabulary_bytes("piece_bpe_32k.model"))
+    sizes, secrets, personal = map(rows, (queries.document_token_counts, queries.secrets_found, queries.personal_data_found))
+    groups = rows(queries.near_duplicate_groups)
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
+    for doc_id, text in texts.items():
+        size = sizes[doc_id]
+        tokens = len(library.encode(text))
+        assert (size["n_bytes"], size["n_tokens"], size["over_limit"]) == (len(text.encode()), tokens, tokens > 4096)
+        keys = [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+        assert secrets[doc_id]["n_hex"] == len(keys)
+        found = plain_personal_data(text)
+        listed = ",".join(f"{pii.KINDS[kind]}:{start}:{end}" for start, kind, end in found)
+        assert personal[doc_id]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert [personal[doc_id][f"n_{kind}"] for kind in pii.KINDS] == [sum(k == n for _, k, _ in found) for n in range(4)]
+        assert groups[doc_id]["fingerprint"] == f"{prints[doc_id]:016x}"
+    assert len(sizes) == len(secrets) == len(personal) == len(groups) == len(texts)
+
+    vocabulary = Tokenizer.from_str(vocabulary_bytes("byte_bpe_50k.json").decode())
+    pieces = queries.packed_sequences(spark, tables).collect()
+    ids = {doc_id: [*vocabulary.encode(text, add_special_tokens=False).ids, 0] for doc_id, text in texts.items()}
+    assert sum(p["length"] for p in pieces) == sum(map(len, ids.values()))
+    for p in pieces:
+        own = ids[p["doc_id"]][p["start"]:p["start"] + p["length"]]
+        assert p["ids_crc32"] == zlib.crc32(np.array(own, dtype="<u4").tobytes())
+
+
 def test_pipeline_runs_on_odd_and_empty_tables(spark, docs, nothing, scratch_dir):
     import corpus_pipeline
 
