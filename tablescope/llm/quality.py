@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.texts import CACHE_WORDS, SPACES, text_function
+from tablescope.llm.texts import CACHE_WORDS, SPACES, stored, text_function
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -38,10 +38,10 @@ LETTERS = {
 SCRIPTS = tuple(LETTERS)
 SCRIPT_OF_BYTE = np.array([[byte in own for own in LETTERS.values()] for byte in range(256)], dtype=np.int64)
 
-#: Clean documents that bands are learned from, at most (about), and the fewest that give a band:
-#: with less, the lowest 0.5 % would be no whole document.
-SAMPLE_DOCS = 40_000
+#: The fewest clean documents that give a band: with less, the lowest 0.5 % would be no whole document.
 BAND_DOCS = 200
+#: Quantiles are taken over values in steps of one part in this many, which bounds the memory they need.
+STEPS = 1_000
 #: Quantiles of clean text that bound characters per token (least and most),
 #: the share of byte-fallback tokens (most) and entropy (least).
 TAILS = (0.001, 0.999, 0.999, 0.005)
@@ -155,24 +155,21 @@ def length_class(m: Column) -> Column:
     return F.least(F.floor(F.log2(n_tokens(m))), F.lit(11)).cast("string")
 
 
-def learn_bands(docs: DataFrame, model: bytes, labels: DataFrame | None = None) -> dict[str, tuple[float, ...]]:
+def learn_bands(measured: DataFrame, labels: DataFrame | None = None) -> dict[str, tuple[float, ...]]:
     """Bands per language or script and length class: quantiles of clean text, keyed ``name:class``.
 
-    Clean are the documents that pass the text rules and that ``labels (doc_id,
-    quality)`` gives quality 1; without labels, all that pass.  About
-    ``SAMPLE_DOCS`` of them are measured, chosen by a hash of ``doc_id``.
+    ``measured (doc_id, lang, m)`` holds the measures of all documents.  Clean are those that pass
+    the text rules and that ``labels (doc_id, quality)`` gives quality 1; without labels, all that pass.
     """
-    clean = docs.select("doc_id") if labels is None else labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    share = int(1_000_000 * min(1.0, SAMPLE_DOCS / max(1, clean.count())))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share
-    sample = docs.filter(chosen)
-    if labels is not None:
-        sample = sample.join(F.broadcast(clean.filter(chosen)), "doc_id", "left_semi")
     m = F.col("m")
-    measured = sample.select("lang", measures(F.col("text"), model).alias("m")).filter(~base_failed(m))
-    bounds = [F.percentile(m[name], F.lit(tail)) for name, tail in
-              zip(("chars_per_token", "chars_per_token", "byte_share", "entropy"), TAILS)]
-    rows = (measured.select("m", F.explode(F.array("lang", "m.script")).alias("name")).filter("name is not null")
+    clean = measured.filter(~base_failed(m))
+    if labels is not None:
+        clean = clean.join(labels.filter("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    # Bounds are rounded away from the clean text.
+    least, most = (lambda x: F.floor(x * STEPS) / STEPS), (lambda x: F.ceil(x * STEPS) / STEPS)
+    bounds = [F.percentile(step(m[name]), F.lit(tail)) for name, step, tail in
+              zip(("chars_per_token", "chars_per_token", "byte_share", "entropy"), (least, most, most, least), TAILS)]
+    rows = (clean.select("m", F.explode(F.array("lang", "m.script")).alias("name")).filter("name is not null")
             .groupBy(F.concat_ws(":", "name", length_class(m)).alias("group"))
             .agg(F.count("*").alias("n"), F.array(*bounds).alias("band")).filter(F.col("n") >= BAND_DOCS).collect())
     return {row["group"]: tuple(row["band"]) for row in rows}
@@ -203,8 +200,8 @@ def judge(docs: DataFrame, model: bytes, labels: DataFrame | None = None) -> Dat
     is held against the bands of the text's script.  Repeated rows are judged each, an empty
     table gives an empty result, and other columns are not read.
     """
-    learned = learn_bands(docs, model, labels)
-    measured = docs.select("doc_id", "lang", measures(F.col("text"), model).alias("m"))
+    measured = stored(docs.select("doc_id", "lang", measures(F.col("text"), model).alias("m")))
+    learned = learn_bands(measured, labels)
     failed = base_failed(F.col("m"))
     return measured.select("doc_id", "m.*", failed.alias("base_failed"),
                            (~failed & ~outside_bands(F.col("m"), F.col("lang"), learned)).alias("kept"))
@@ -212,6 +209,6 @@ def judge(docs: DataFrame, model: bytes, labels: DataFrame | None = None) -> Dat
 
 def keep_good(docs: DataFrame, model: bytes, labels: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with their columns as they are."""
-    learned = learn_bands(docs, model, labels)
-    judged = docs.select(F.struct("*").alias("row"), measures(F.col("text"), model).alias("m"))
+    judged = stored(docs.select(F.struct("*").alias("row"), measures(F.col("text"), model).alias("m")))
+    learned = learn_bands(judged.select("row.doc_id", "row.lang", "m"), labels)
     return judged.filter(~base_failed(F.col("m")) & ~outside_bands(F.col("m"), F.col("row.lang"), learned)).select("row.*")

@@ -254,6 +254,15 @@ def test_quality_bands_reject_junk_by_held_out_labels(spark):
     assert kept[0] < 0.15 and kept[1] > 0.97, kept
 
 
+def test_quality_bands_are_learned_from_all_clean_documents(spark):
+    """Just enough documents of a rare language for a band, among many others."""
+    text = F.lit("The committee met on Tuesday to discuss the new library, which opens to readers in the spring of next year.")
+    lang = F.when(F.col("doc_id") % 250 == 0, "nn").otherwise("en")
+    docs = spark.range(250 * quality.BAND_DOCS).withColumnRenamed("id", "doc_id").select("doc_id", lang.alias("lang"), text.alias("text"))
+    measured = docs.select("doc_id", "lang", quality.measures(F.col("text"), vocabulary_bytes("piece_bpe_32k.model")).alias("m"))
+    assert {"en:4", "nn:4"} <= set(quality.learn_bands(measured))
+
+
 def test_quality_bands_follow_the_script_where_the_language_is_unknown(spark):
     chosen = random.Random(4)
     words = ("il di la che per una con sono del anche come questo alla dei nel più casa tempo anno giorno vita mano parte occhi "
