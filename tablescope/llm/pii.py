@@ -2,7 +2,7 @@
 
 Everything runs as DataFrame expressions.  Generators propose wide, overlapping
 candidates: whatever resembles an e-mail address, a network address, a card or
-a phone number.  Validated finds of the plain rules, as they are and rewritten in looser forms, label a bounded sample of them;
+a phone number.  Validated finds of the plain rules, as they are and rewritten in looser forms, label them;
 gradient-boosted trees learn to tell them by format and by the words around, and are
 then written out as one SQL expression that scores every candidate in place.  A
 threshold per kind, set on held-out candidates, selects what is reported besides
@@ -38,8 +38,8 @@ WIDE = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]++(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[A-Za-z0-9-]++)++",
     "number": r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ().:/-]{0,2}[0-9])++",
 }
-#: Candidates of each label that the trees are trained on, at most (about).
-TRAIN_SPANS = 10_000
+#: What all candidates of a label weigh in training, at most: the commoner label does not drown the other.
+LABEL_WEIGHT = 10_000
 #: Precision that a kind's threshold must reach on held-out candidates.
 PRECISION = 0.99
 #: Characters before a candidate in which its name is looked for.
@@ -235,44 +235,45 @@ def scanned(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", base_spans(text).alias("base"), candidates(text).alias("wide")))
 
 
-def learn_selector(found: DataFrame, train_spans: int = TRAIN_SPANS, seed: int = 5) -> Selector:
+def learn_selector(found: DataFrame, seed: int = 5) -> Selector:
     """Train and calibrate on the candidates of ``found``, the result of ``scanned``.
 
     Candidates that a valid plain find overlaps are personal data, and so are these finds
     rewritten in looser forms.  Others are not, save those that may be just such looser forms: addresses, and
-    numbers after words that name personal data, stay unlabelled.  Of each label about
-    ``train_spans`` candidates are used, chosen by a hash; half of them only set the thresholds, by
-    the looser forms, as plain finds are reported anyway.
+    numbers after words that name personal data, stay unlabelled.  All labelled candidates are used:
+    half of them, by a hash, fit the trees and the others set the thresholds, by
+    the looser forms, as plain finds are reported anyway.  Candidates of equal features count as one with their number as weight.
     """
     c = F.col("c")
     each = (found.select("base", F.explode("wide").alias("c"))
             .select(overlaps(F.col("base"), c).cast("double").alias("label"), "c",
                     F.exists("base", lambda s: (s["start"] == c["start"]) & (s["end"] == c["end"]) & (s["kind"] == c["kind"])).alias("whole"))
-            .filter((F.col("label") == 1) | ((c["kind"] != 0) & ~named(c))))
-    sizes = {r["label"]: r["count"] for r in each.groupBy("label").count().collect()}
+            .filter((F.col("label") == 1) | ((c["kind"] != 0) & ~named(c)))
+            .withColumn("fits", F.pmod(F.xxhash64("c", F.lit(seed)), F.lit(2)) == 0))
+    forms = F.when(F.col("whole"), loosened(c)).otherwise(F.array())
+    own = F.struct((F.col("label") == 0).alias("sets"), F.lit(False).alias("loose"), c.alias("c"))
+    loose = F.transform(forms, lambda new: F.struct(F.lit(True).alias("sets"), F.lit(True).alias("loose"), new.alias("c")))
+    measured = features(c)
+    groups = stored(each.select("label", "fits", F.inline(F.concat(F.array(own), loose)))
+                    .select("label", "fits", "sets", "loose", *(column.alias(name) for name, column in measured.items()))
+                    .groupBy("label", "fits", "sets", "loose", *measured).agg(F.count(F.lit(1)).alias("n")))
+    sizes = {r["label"]: r["n"] for r in groups.filter("not loose").groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if len(sizes) < 2 or min(sizes.values()) < 20:
         return Selector((), (), {})
-    place = F.pmod(F.xxhash64("c", F.lit(seed)), F.lit(1_000_000))
-    share = {label: int(1_000_000 * min(1.0, train_spans / n)) for label, n in sizes.items()}
-    chosen = (each.withColumn("place", place).filter(F.col("place") < F.when(F.col("label") == 1, share[1.0]).otherwise(share[0.0]))
-              .select("label", "whole", (F.col("place") % 2 == 0).alias("fits"), "c"))
-    plain = chosen.select("label", "fits", (F.col("label") == 0).alias("sets"), "c")
-    loose = chosen.filter("whole").select("label", "fits", F.lit(True).alias("sets"), F.explode(loosened(c)).alias("c"))
-    measured = features(c)
-    sample = stored(plain.unionByName(loose).select("label", "fits", "sets", *(column.alias(name) for name, column in measured.items())))
-    fitted = sample.filter("fits")
+    fitted = groups.filter("fits")
     if fitted.select("label").distinct().count() < 2:
         return Selector((), (), {})
-    rows = VectorAssembler(inputCols=list(measured), outputCol="features").transform(fitted).select("label", "features")
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=seed).fit(rows)
+    share = {label: min(1.0, LABEL_WEIGHT / n) for label, n in sizes.items()}
+    weight = F.col("n") * F.when(F.col("label") == 1, share[1.0]).otherwise(share[0.0])
+    rows = VectorAssembler(inputCols=list(measured), outputCol="features").transform(fitted).select("label", "features", weight.alias("weight"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=seed, weightCol="weight").fit(rows)
     trees = tuple(zip(model.treeWeights, (tree.toDebugString for tree in model.trees)))
     selector = Selector(trees, tuple(measured), {})
     f = F.struct(*measured)
     margin = reduce(add, (F.lit(w) * tree_expression(text, f, list(measured)) for w, text in trees))
-    scores = (sample.filter("sets and not fits").select(F.col("kind").cast("int").alias("kind"), "label",
-                                               F.floor(100 / (1 + F.exp(-2 * margin))).alias("step"),
-                                                    F.when(F.col("label") == 1, 1e6 / share[1.0]).otherwise(1e6 / share[0.0]).alias("weight"))
-              .groupBy("kind", "step").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).collect())
+    scores = (groups.filter("sets and not fits").select(F.col("kind").cast("int").alias("kind"), "label", "n",
+                                                        F.floor(100 / (1 + F.exp(-2 * margin))).alias("step"))
+              .groupBy("kind", "step").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("all")).collect())
     thresholds = {}
     for kind in range(len(KINDS)):
         right = total = 0

@@ -353,6 +353,17 @@ def test_personal_data_equals_brute_force(spark, nothing):
     assert pii.find_personal_data(nothing).count() == pii.redact(nothing).count() == 0
 
 
+def test_personal_data_thresholds_come_from_all_candidates(spark):
+    """A few card numbers, made up for the test, among many addresses and order numbers."""
+    text = (F.when(F.col("doc_id") < 8, F.concat(F.lit("paid with 411111111111111"), F.lit("1 today")))
+            .when(F.col("doc_id") % 2 == 0, F.format_string("mail user%d@example.org today", "doc_id"))
+            .otherwise(F.format_string("order %08d came", "doc_id")))
+    docs = spark.range(200_000).withColumnRenamed("id", "doc_id").select("doc_id", text.alias("text"))
+    cards = docs.filter("doc_id < 8").select("doc_id", F.concat(F.col("doc_id").cast("string"), F.lit(" "), "text").alias("text"))
+    selector = pii.learn_selector(pii.scanned(docs.filter("doc_id >= 8").unionByName(cards)))
+    assert pii.KINDS.index("card") in selector.thresholds
+
+
 def test_redaction_replaces_only_personal_data(spark, docs):
     text = "Write to ann@example.org or +1 (555) 010-9999, host 10.1.2.3."
     df = spark.createDataFrame([(1, text, "x"), (2, "é nothing here", "y"), (3, None, "z")], "doc_id long, text string, spans string")
