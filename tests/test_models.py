@@ -160,3 +160,22 @@ def test_cell_uploads_fit_like_dense_newton(spark):
         theta -= np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + pen, a.T @ (p - y[~test]) + pen @ theta)
     np.testing.assert_allclose(got[names].to_numpy(), theta[:-1], atol=1e-6)
     assert got["(intercept)"] == pytest.approx(theta[-1], abs=1e-6)
+
+
+def test_logistic_takes_few_passes_when_every_row_has_its_own_text(monkeypatch):
+    """One indicator per row beside numbers and shared categories."""
+    n, rng = 4000, np.random.default_rng(3)
+    x, shared = rng.normal(size=n), rng.integers(0, 5, n)
+    label = (x + (shared == 2) + rng.normal(size=n) > 0.3).astype(float)
+    idx = [np.array([1, 2 + s, 7 + i]) for i, s in enumerate(shared)]
+    val = [np.array([v, 2.5, np.sqrt(n)]) for v in x]
+    train = pd.DataFrame({"key": 1, "weight": 1, "label": label, "idx": idx, "val": val, "n_features": 6 + n})
+    looks, real = [], np.logaddexp
+    monkeypatch.setattr(np, "logaddexp", lambda *args: looks.append(1) or real(*args))
+    fitted = models.fit_logistic_upload(train)
+    assert fitted["converged"].all() and len(looks) < 40
+    b, w = fitted["coefficient"].iloc[0], fitted["coefficient"].to_numpy()[1:]
+    margin = b + np.array([v @ w[i - 1] for i, v in zip(idx, val)])
+    missed = label - 1 / (1 + np.exp(-margin))  # at the optimum the penalty balances what the rows still miss
+    assert abs(missed.sum()) < 1e-5 and abs(w[0] - missed @ x) < 1e-5
+    np.testing.assert_allclose(w[6:], missed * np.sqrt(n), atol=1e-5)
