@@ -20,8 +20,8 @@ MAX_REPEATS = 1.5
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return quality.keep_good(docs, vocabulary_bytes("piece_bpe_32k.model"), quality_labels(spark, tables_dir))
+    """Drop documents that fail the quality rules, which learn from every labelled document."""
+    return quality.keep_good(docs, vocabulary_bytes("piece_bpe_32k.model"), quality_labels(spark, tables_dir, every=True))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

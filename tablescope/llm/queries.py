@@ -63,10 +63,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame | None:
-    """Labels of the documents that are not held out, or None where no labels are stored."""
+def quality_labels(spark: SparkSession, tables_dir: str, every: bool = False) -> DataFrame | None:
+    """Labels of the documents that are not held out, or of ``every`` one; None where no labels are stored."""
     try:
-        return read_table(spark, tables_dir, "labels").filter(~toxicity.held_out("doc_id"))
+        labels = read_table(spark, tables_dir, "labels")
+        return labels if every else labels.filter(~toxicity.held_out("doc_id"))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -263,6 +263,16 @@ def test_quality_bands_are_learned_from_all_clean_documents(spark):
     assert {"en:4", "nn:4"} <= set(quality.learn_bands(measured))
 
 
+def test_pipeline_learns_quality_from_every_label(spark, docs, scratch_dir, monkeypatch):
+    import corpus_pipeline
+
+    spark.range(30).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{scratch_dir}/labels.parquet")
+    seen = []
+    monkeypatch.setattr(quality, "learn_bands", lambda measured, labels: seen.append(labels.count()) or {})
+    corpus_pipeline.quality_rules(spark, docs, scratch_dir)
+    assert seen == [30]
+
+
 def test_quality_bands_follow_the_script_where_the_language_is_unknown(spark):
     chosen = random.Random(4)
     words = ("il di la che per una con sono del anche come questo alla dei nel più casa tempo anno giorno vita mano parte occhi "
