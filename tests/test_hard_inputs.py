@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import io
 import os
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tablescope.operators import cell_profile
 from tablescope.operators.features import with_zeros
+from tablescope.session import together
 from tablescope.sources.delimited import read_delimited
 from tablescope.sources.json_docs import read_json_docs
-from tablescope.sources.writers import read_parts, replace_parts, write_cell_tables
+from tablescope.sources.writers import read_parts, replace_parts, write_cell_tables, write_lines
 
 LONG = "x" * 500_000 + '""' + "y," * 250_000
 
@@ -78,6 +80,34 @@ def test_replaced_parts_leave_nothing_of_their_owner(spark, scratch_dir):
     assert sorted(tuple(r) for r in read_parts(spark, path, "run").select("run", "v").collect()) == [("b", 2), ("c", 3)]
 
 
+def test_many_small_owners_are_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(120).select((F.col("id") % 60).alias("dataset_id"), F.col("id").alias("row_no"))
+    owners = spark.range(100).withColumnRenamed("id", "dataset_id")
+    replace_parts(rows, "dataset_id", owners, f"{scratch_dir}/parts")
+    write_lines(rows.select("*", F.lit("n").alias("header"), F.lit("1").alias("line")), f"{scratch_dir}/copies", owners)
+    for table in ("parts", "copies"):
+        folders = [f for f in os.listdir(f"{scratch_dir}/{table}") if f.startswith("dataset_id=")]
+        files = [f for folder in folders for f in os.listdir(f"{scratch_dir}/{table}/{folder}") if f.startswith("part-")]
+        assert 60 <= len(folders) <= 61  # owners without rows had nothing to replace
+        assert len({f.split("-")[1] for f in files}) > 1
+    assert read_parts(spark, f"{scratch_dir}/parts", "dataset_id").count() == 120
+
+
+def test_replaced_parts_know_owners_by_any_name(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "parts")
+    names = ["007", "a/b", "a+b", "50%", "x=1"]
+    table = spark.createDataFrame([(n, 1) for n in names], "run string, v int")
+    replace_parts(table, "run", table, path)
+    replace_parts(table.where("run = '007'"), "run", table, path)
+    assert read_parts(spark, path, "run").count() == 1
+
+
+def test_independent_jobs_run_at_the_same_time(spark):
+    met = Barrier(2, timeout=60)
+    assert together(lambda: (met.wait() >= 0, spark.range(3).count()), lambda: (met.wait() >= 0, spark.range(5).count())) == [
+        (True, 3), (True, 5)]
+
+
 @pytest.mark.parametrize("values, missing", [([0.1] * 7, 0), ([1e9, 1e9 + 1] * 5, 0), ([2.0, 4.0], 3), ([], 4)])
 def test_scaling_with_zeros_for_missing_values(spark, values, missing):
     df = spark.createDataFrame([(v,) for v in values], "v double").agg(
