@@ -179,3 +179,30 @@ def test_logistic_takes_few_passes_when_every_row_has_its_own_text(monkeypatch):
     missed = label - 1 / (1 + np.exp(-margin))  # at the optimum the penalty balances what the rows still miss
     assert abs(missed.sum()) < 1e-5 and abs(w[0] - missed @ x) < 1e-5
     np.testing.assert_allclose(w[6:], missed * np.sqrt(n), atol=1e-5)
+
+
+def test_design_of_rare_and_frequent_categories(spark):
+    """Each row has the entries of its own texts, rare or frequent, and copies count as a weight."""
+    n = 200
+    rows = [(5, r, f"own {r}" if r % 3 else None, "ab"[r % 2]) for r in range(n)]
+    df = spark.createDataFrame(rows + rows[:4], "dataset_id bigint, row_no bigint, note string, side string")
+    design = models.build_design(keyed_uploads(df), KEY)
+    names = {f.position: f for f in design.features.collect()}
+    got = {r.row_no: r for r in design.rows.collect()}
+    assert len(got) == n and sum(r.weight for r in got.values()) == n + 4
+    for _, r, note, side in rows:
+        texts = [names[i].feature_name for i in got[r].idx if names[i].category is not None]
+        assert texts == [f"note_{note or 'NA'}", f"side_{side}"]
+        assert all(v == pytest.approx(1 / names[i].std) for i, v in zip(got[r].idx, got[r].val) if names[i].category is not None)
+
+
+def test_two_valued_columns_leave_the_rows_in_place(spark, capsys):
+    from tablescope.operators import profile
+
+    df = spark.createDataFrame([(1, "a", 2.0), (1, "b", 3.0), (2, "a", 2.0)], "g int, s string, v double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        profile.two_valued_columns(df, ["g"]).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
