@@ -181,6 +181,16 @@ def test_logistic_takes_few_passes_when_every_row_has_its_own_text(monkeypatch):
     np.testing.assert_allclose(w[6:], missed * np.sqrt(n), atol=1e-5)
 
 
+def test_constant_numbers_have_no_deviation(spark):
+    """However the rows are spread, equal numbers are not scaled by a rounding error."""
+    from tablescope.operators import features
+
+    rows = spark.range(0, 3 * 49, 1, 3).select(F.explode(F.sequence(F.lit(1), F.lit(20))).alias("x"))
+    out = rows.groupBy("x").agg(features.deviation(F.col("x").cast("double")).alias("new"), F.stddev_pop("x").alias("plain")).collect()
+    assert any(r["plain"] > 0 for r in out), "these rows show no rounding error"
+    assert all(r["new"] == 0 for r in out)
+
+
 def test_design_of_rare_and_frequent_categories(spark):
     """Each row has the entries of its own texts, rare or frequent, and copies count as a weight."""
     n = 200
